@@ -8,31 +8,23 @@ folder, registered as its checkpoint folder, so tests need no configuration.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
+from ledgerloom.operators.checkpointing import ensure_checkpoint_dir
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored datasets and checkpoints of this session."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        ensure_checkpoint_dir(spark)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    folder = ensure_checkpoint_dir(spark)
+    if folder is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="ledgerloom-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
+    return folder.rstrip("/")
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
