@@ -23,9 +23,18 @@ def _sale_time_ok(df: DataFrame) -> Column:
     return F.col("timestamp").isNull() | F.col("event_time").isNotNull()
 
 
-def with_event_time(df: DataFrame, column: str = "timestamp") -> DataFrame:
-    """Add ``event_time``: the parsed sale time, null when absent or malformed."""
-    return df.withColumn("event_time", parse_sale_time(F.col(column)))
+def with_event_time(df: DataFrame, column: str = "timestamp", strict: bool = False) -> DataFrame:
+    """Add ``event_time``: the parsed sale time, null when absent.
+
+    A malformed sale time gives null, or with ``strict`` fails the query with an error
+    naming the offending text.
+    """
+    parsed = parse_sale_time(F.col(column))
+    if strict:
+        bad = F.col(column).isNotNull() & parsed.isNull()
+        message = F.concat(F.lit("malformed sale time: "), F.col(column))
+        parsed = F.when(bad, F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
+    return df.withColumn("event_time", parsed)
 
 
 def with_revenue(df: DataFrame, price: str = "unit_price", quantity: str = "quantity") -> DataFrame:

@@ -182,19 +182,29 @@ def quantity_payment_crosstab(tx: DataFrame, above: int = 3) -> DataFrame:
     )
 
 
-def region_category_pivot(tx: DataFrame, categories: Sequence[str] | None = None, fill: float | None = None) -> DataFrame:
-    """Revenue per region (rows) and category (columns); absent pairs null or ``fill``.
-
-    Pass ``categories`` to skip the extra job that discovers the pivot values.
+def pivot(
+    tx: DataFrame,
+    rows: str = "region",
+    cols: str = "category",
+    values: Sequence[str] | None = None,
+    fill: float | None = None,
+) -> DataFrame:
+    """Revenue per value of ``rows`` (one row each) by value of ``cols`` (one column each).
+
+    Absent pairs are null, or ``fill``.  Pass ``values`` to skip the extra job that
+    discovers the column values.  Converting cents inside the aggregate avoids naming
+    pivoted columns: values that differ only in case would make such names ambiguous.
     """
-    g = tx.withColumn(REVENUE_CENTS, _rev_cents()).groupBy("region")
-    values = list(categories) if categories is not None else None
-    # Converting inside the aggregate avoids referring to pivoted columns by name:
-    # category values that differ only in case would make such names ambiguous.
-    out = g.pivot("category", values).agg(sum_amount(F.sum(REVENUE_CENTS)))
+    g = tx.withColumn(REVENUE_CENTS, _rev_cents()).groupBy(rows)
+    out = g.pivot(cols, list(values) if values is not None else None).agg(sum_amount(F.sum(REVENUE_CENTS)))
     if fill is not None:
         out = out.fillna(fill)
-    return out.orderBy(F.asc_nulls_first("region"))
+    return out.orderBy(F.asc_nulls_first(rows))
+
+
+def region_category_pivot(tx: DataFrame, categories: Sequence[str] | None = None, fill: float | None = None) -> DataFrame:
+    """Revenue per region (rows) and category (columns); absent pairs null or ``fill``."""
+    return pivot(tx, "region", "category", categories, fill)
 
 
 def drill_down(tx: DataFrame, region: str, columns: Sequence[str] = ("transaction_id", "customer", "category", "quantity", "revenue")) -> DataFrame:

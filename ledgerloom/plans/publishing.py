@@ -135,3 +135,43 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     path = _region_copy(spark, data_dir)
     back = spark.read.schema(jobs.FEATURE_SCHEMA).parquet(path)
     return storage.partition_layout(back, ["region"])
+
+
+def _copy(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    root = dataset_root(spark, data_dir)
+    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    return jobs.read_features(spark, root, layout)
+
+
+def parquet_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table stored in one folder per region, read back."""
+    return _copy(spark, data_dir, "region")
+
+
+def parquet_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table stored in one folder per month of the year, read back."""
+    return _copy(spark, data_dir, "month")
+
+
+def parquet_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table stored unpartitioned, read back."""
+    return _copy(spark, data_dir, "flat")
+
+
+PARQUET_BY_REGION_SQL = FEATURE_TABLE_PUBLISH_SQL
+PARQUET_BY_MONTH_SQL = FEATURE_TABLE_PUBLISH_SQL
+PARQUET_FLAT_SQL = FEATURE_TABLE_PUBLISH_SQL
+
+
+def parquet_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region copy read without a declared schema, as a downstream consumer would.
+
+    Types come from the Parquet footers and the region column from the folder names,
+    moved to the end; the selected columns are those a consumer of the table needs.
+    """
+    root = dataset_root(spark, data_dir)
+    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    back = spark.read.parquet(jobs.features_path(root, "region"))
+    return back.select(
+        "transaction_id", "customer", "region", "category", "revenue", "month", "is_weekend", "is_high_value", "high_quantity"
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import features, reports
+from ledgerloom.operators import anomalies, features, reports
 from ledgerloom.plans.transactions import load_tx, with_tx
 
 # Exact money in SQL: cents as BIGINT, sums of cents, and means rounded half away
@@ -382,3 +382,16 @@ ORDER BY revenue DESC NULLS LAST, transaction_id ASC NULLS FIRST, id ASC LIMIT 2
 def region_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per region (rows) by category (columns); absent pairs are null."""
     return reports.region_category_pivot(load_tx(spark, data_dir))
+
+
+def pivot_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per customer (rows) by category (columns); absent pairs are 0."""
+    return reports.pivot(load_tx(spark, data_dir), "customer", "category", fill=0.0)
+
+
+def global_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: unrounded mean and sample standard deviation of revenue."""
+    return anomalies.revenue_stats(load_tx(spark, data_dir))
+
+
+GLOBAL_REVENUE_STATS_SQL = with_tx("SELECT avg(revenue) AS mean_revenue, stddev_samp(revenue) AS stddev_revenue FROM tx")

@@ -196,3 +196,30 @@ SELECT id, transaction_id, customer, region, category, unit_price, quantity, "ti
        event_time, file_name AS source_file
 FROM feed
 """)
+
+
+def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transaction records typed by the declared schema, as delivered."""
+    return load_raw(spark, data_dir)
+
+
+TYPED_INGEST_SQL = "SELECT * FROM txn_raw"
+
+
+def derive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record with its revenue: price times quantity, half-up to cents."""
+    return ingest.with_revenue(load_raw(spark, data_dir))
+
+
+DERIVE_REVENUE_SQL = """
+SELECT *, CAST(round(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(38, 10)) * quantity, 2) AS DOUBLE) AS revenue
+FROM txn_raw
+"""
+
+
+def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record with its parsed sale time; malformed times become null."""
+    return ingest.with_event_time(load_raw(spark, data_dir))
+
+
+PARSE_EVENT_TIME_SQL = PARSED_RAW_SQL

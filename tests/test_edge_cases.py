@@ -146,3 +146,37 @@ def test_purchase_gaps(spark):
     g = windows.customer_purchase_gaps(tx_rows(spark, rows)).first()
     assert (g.purchases, g.avg_gap_days, g.max_gap_days) == (3, 5.0, 10)
     assert g.first_purchase == dt.datetime(2024, 1, 1, 10, 0)
+
+
+def test_strict_parse_raises_lenient_gives_null(spark):
+    raw = raw_rows(spark, [_row(1, ts="2024-02-30 10:00:00"), _row(2)])
+    assert [r.event_time for r in ingest.with_event_time(raw).orderBy("id").collect()] == [None, dt.datetime(2024, 1, 1, 10)]
+    with pytest.raises(Exception, match="malformed sale time"):
+        ingest.with_event_time(raw, strict=True).collect()
+
+
+def test_zero_filled_pivot_keeps_every_pair_and_total(spark, small_dir):
+    from ledgerloom.plans.reports import pivot_zero_filled, revenue_by_category
+    from ledgerloom.plans.transactions import load_tx
+
+    wide = pivot_zero_filled(spark, small_dir)
+    tx = load_tx(spark, small_dir)
+    value_cols = [c for c in wide.columns if c != "customer"]
+    assert wide.count() == tx.select("customer").distinct().count()
+    assert wide.select(*[F.sum(F.col(f"`{c}`").isNull().cast("int")) for c in value_cols]).first() == tuple([0] * len(value_cols))
+    per_category = {r.category: r.total_revenue for r in revenue_by_category(spark, small_dir).collect() if r.total_revenue is not None}
+    sums = wide.select(*[F.sum(F.col(f"`{c}`")).alias(c) for c in value_cols]).first().asDict()
+    for category, total in per_category.items():
+        name = "null" if category is None else category
+        assert sums[name] == pytest.approx(total, abs=0.005)
+
+
+def test_read_back_without_schema_recovers_partition_column(spark, small_dir):
+    from ledgerloom.plans.publishing import parquet_read_back
+    from ledgerloom.plans.transactions import load_tx
+
+    back = parquet_read_back(spark, small_dir)
+    assert dict(back.dtypes)["region"] == "string"
+    a = back.groupBy("region").count()
+    b = load_tx(spark, small_dir).groupBy("region").count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
