@@ -207,9 +207,17 @@ def region_category_pivot(tx: DataFrame, categories: Sequence[str] | None = None
     return pivot(tx, "region", "category", categories, fill)
 
 
+def _revenue_first() -> list[Column]:
+    """Revenue descending, then transaction id and id: the tie-breakers give the range
+    partitioning of the sort distinct keys to split, so a revenue value shared by
+    millions of rows does not land in one task."""
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_first("transaction_id"), F.asc_nulls_first("id")]
+
+
 def drill_down(tx: DataFrame, region: str, columns: Sequence[str] = ("transaction_id", "customer", "category", "quantity", "revenue")) -> DataFrame:
     """Rows of one region (matched exactly), highest revenue first."""
-    return tx.where(F.col("region") == F.lit(region)).select(*columns).orderBy(F.desc_nulls_last("revenue"))
+    rows = tx.where(F.col("region") == F.lit(region))
+    return rows.orderBy(*_revenue_first()).select(*columns)
 
 
 def top_region(tx: DataFrame) -> DataFrame:
@@ -224,9 +232,7 @@ def top_region_drill_down(tx: DataFrame) -> DataFrame:
     The one-row top region is broadcast into a semi join: its size is fixed at one.
     """
     rows = tx.join(F.broadcast(top_region(tx)), "region", "left_semi")
-    return rows.select("region", "transaction_id", "customer", "category", "quantity", "revenue").orderBy(
-        F.desc_nulls_last("revenue")
-    )
+    return rows.orderBy(*_revenue_first()).select("region", "transaction_id", "customer", "category", "quantity", "revenue")
 
 
 def top_transactions(tx: DataFrame, n: int = 20) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerloom.operators import anomalies, features, ingest, rfm, segments, storage
 from ledgerloom.operators.feed import accepted_records
+from ledgerloom.operators.joins import join_small
 from ledgerloom.operators.rfm import RFM_SCORE_COLUMNS
 from ledgerloom.sources.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
@@ -100,7 +101,7 @@ def read_transactions(spark: SparkSession, root: str) -> DataFrame:
     if ledger is None or appended is None:
         return base
     committed = ledger.select("batch").distinct()
-    visible = appended.join(committed, "batch", "left_semi").drop("batch")
+    visible = join_small(appended, committed, "batch", "left_semi").drop("batch")
     return base.unionByName(visible)
 
 
