@@ -41,7 +41,7 @@ FROM tx
 def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored feature copy: counts written and read back, schema match, pass."""
     root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
     return jobs.feature_roundtrip(spark, root)
 
 
@@ -102,7 +102,7 @@ UNION ALL SELECT 'error', c, c, true FROM n
 
 def _region_copy(spark: SparkSession, data_dir: str) -> str:
     root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
     return jobs.features_path(root, "region")
 
 
@@ -123,7 +123,8 @@ FROM tx WHERE region IN ('North', 'Überland')
 def parquet_compacted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table by region with at most ceil(n / 1e6) files per folder."""
     root = dataset_root(spark, data_dir)
-    feats = jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
+    feats = jobs.read_features(spark, root, "region")
     path = f"{root}/features/region_compacted"
     storage.compacted_write(feats, path, ["region"], 1_000_000)
     back = spark.read.schema(jobs.FEATURE_SCHEMA).parquet(path)
@@ -139,7 +140,7 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
     return jobs.read_features(spark, root, layout)
 
 
@@ -169,9 +170,7 @@ def parquet_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     Types come from the Parquet footers and the region column from the folder names,
     moved to the end; the selected columns are those a consumer of the table needs.
     """
-    root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
-    back = spark.read.parquet(jobs.features_path(root, "region"))
+    back = spark.read.parquet(_region_copy(spark, data_dir))
     return back.select(
         "transaction_id", "customer", "region", "category", "revenue", "month", "is_weekend", "is_high_value", "high_quantity"
     )

@@ -125,3 +125,22 @@ def test_feed_append_is_exactly_once_across_reruns_and_crashes(spark, scratch):
     assert table.count() == 22
     assert sorted(r.source_file for r in table.where("source_file is not null").collect()) == [a, b]
     assert table.where("id = 200").first().revenue == 4.0
+
+
+def test_feature_copies_are_reused_only_for_unchanged_inputs(spark, scratch):
+    source = os.path.join(scratch, "raw")
+    raw_rows(spark, SAMPLE_SALES).write.parquet(source)
+    from ledgerloom.operators import ingest
+    from ledgerloom.sources import read_txn_raw
+
+    root = os.path.join(scratch, "out")
+    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
+    marker = os.path.join(jobs.features_path(root, "region"), "_SUCCESS")
+    first = os.path.getmtime(marker)
+    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
+    assert os.path.getmtime(marker) == first
+    assert jobs.read_features(spark, root, "flat").count() == 20
+    raw_rows(spark, SAMPLE_SALES[:5]).write.mode("overwrite").parquet(source)
+    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
+    assert jobs.read_features(spark, root, "flat").count() == 5
+    assert jobs.read_features(spark, root, "region").count() == 5
