@@ -92,22 +92,59 @@ def bucket_count_for(df: DataFrame, total: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(total / _rows_per_bucket(df))))
 
 
-def _bucket_expr(key: Column, splits: list[Column]) -> Column:
-    """Index of the range holding ``key``: a balanced tree of struct comparisons."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < splits[mid - 1], build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(splits))
-
-
-def _literal_key(value, key_type: T.StructType) -> Column:
-    return F.struct(
-        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(value, key_type.fields)]
-    )
+def _sql_literal(value, data_type: T.DataType) -> str:
+    """``value`` of ``data_type`` as a Spark SQL literal that parses back exactly."""
+    if value is None:
+        return f"CAST(NULL AS {data_type.simpleString()})"
+    if isinstance(data_type, T.StringType):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(data_type, T.LongType):
+        return f"{int(value)}L"
+    if isinstance(data_type, (T.IntegerType, T.ShortType, T.ByteType)):
+        return f"CAST({int(value)} AS {data_type.simpleString()})"
+    if isinstance(data_type, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
+        return f"CAST('{value!r}' AS {data_type.simpleString()})"
+    if isinstance(data_type, T.DateType):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(data_type, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(data_type, T.TimestampType):
+        return f"TIMESTAMP_MICROS({T.TimestampType().toInternal(value)}L)"
+    raise ValueError(f"no literal form for sort keys of type {data_type.simpleString()}")
+
+
+def _literal_key_sql(value, key_type: T.StructType) -> str:
+    parts = [f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(value, key_type.fields)]
+    return f"named_struct({', '.join(parts)})"
+
+
+def _tree_sql(key: str, splits: list[str], lo: int, hi: int) -> str:
+    """Balanced tree of comparisons choosing among buckets ``lo`` to ``hi``."""
+    if lo == hi:
+        return str(lo)
+    mid = (lo + hi + 1) // 2
+    return f"IF({key} < {splits[mid - 1]}, {_tree_sql(key, splits, lo, mid - 1)}, {_tree_sql(key, splits, mid, hi)})"
+
+
+def _bucket_sql(key: str, splits: list[str], coarse: str, group_size: int) -> tuple[str, str]:
+    """Expressions for the coarse range of ``key`` and for its bucket.
+
+    Bucket b holds the keys from split b - 1 (inclusive) to split b (exclusive).  Every
+    ``group_size``-th split defines a coarse range; a CASE on the coarse range then
+    compares with that range's own splits only.  Each row costs about log2(buckets)
+    comparisons, and each CASE branch compiles to its own small method.
+    """
+    n = len(splits) + 1
+    starts = list(range(0, n, group_size))
+    coarse_splits = [splits[s - 1] for s in starts[1:]]
+    coarse_sql = _tree_sql(key, coarse_splits, 0, len(coarse_splits))
+    branches = [
+        f"WHEN {i} THEN {_tree_sql(key, splits, start, min(start + group_size, n) - 1)}"
+        for i, start in enumerate(starts)
+    ]
+    return coarse_sql, f"CASE {coarse} {' '.join(branches)} END"
 
 
 def prepare_buckets(
@@ -139,8 +176,11 @@ def prepare_buckets(
     if not splits:
         return d.withColumn(_B, F.lit(0)), 1
     key_type = d.schema[_K].dataType
-    literals = [_literal_key(s, key_type) for s in splits]
-    return d.withColumn(_B, _bucket_expr(F.col(_K), literals)), len(splits) + 1
+    literals = [_literal_key_sql(s, key_type) for s in splits]
+    group_size = max(2, math.isqrt(len(literals) + 1))
+    coarse_sql, bucket_sql = _bucket_sql(_K, literals, "__ll_coarse", group_size)
+    d = d.withColumn("__ll_coarse", F.expr(coarse_sql))
+    return d.withColumn(_B, F.expr(bucket_sql).cast("int")).drop("__ll_coarse"), len(splits) + 1
 
 
 def _drop_internal(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

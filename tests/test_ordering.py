@@ -87,3 +87,17 @@ def test_bucket_count_follows_session_setting(spark, tx):
         assert O.bucket_count_for(tx, 10**12) == O.MAX_BUCKETS
     finally:
         spark.conf.unset(O.ROWS_PER_BUCKET_CONF)
+
+
+def test_split_points_with_awkward_strings_and_times(spark):
+    import datetime as dt
+
+    # Made-up keys: quotes, backslashes, control characters, Unicode forms and nulls.
+    names = ["O'Brien", "back\\slash", "tab\tname", "Überland", "Überland", None, "'", "\\", "a\\'b", "日本"]
+    rows = [(names[i % len(names)], dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "name string, ts timestamp_ntz, n long")
+    order = [O.asc("ts"), O.asc("n")]
+    got = O.row_positions(df, order, "pos", ["name"], n_buckets=23)
+    w = Window.partitionBy("name").orderBy("ts", "n")
+    expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
+    assert same_rows(got.select("name", "n", "pos"), expected.select("name", "n", "pos"))
