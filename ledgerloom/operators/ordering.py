@@ -21,8 +21,12 @@ results -- row positions, running totals, previous and next values, equal-count
    partitioned by.
 
 The number of buckets follows the row count and the session setting
-``ledgerloom.ordering.rowsPerBucket`` (default two million rows per bucket), capped at
-``MAX_BUCKETS``.  Small inputs use one bucket and reduce to a plain window.
+``ledgerloom.ordering.rowsPerBucket`` (default two million rows per bucket).  Small
+inputs use one bucket and reduce to a plain window.  Up to
+``ledgerloom.ordering.maxLiteralBuckets`` buckets (default 512) the split points are
+literals in one expression; beyond that, Spark's range partitioner places the rows (a
+binary search per row, any number of buckets) and a reliable checkpoint fixes each
+row's bucket, so every branch of the plan reads the same assignment.
 """
 
 from __future__ import annotations
@@ -35,9 +39,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.operators.checkpointing import ensure_checkpoint_dir
+
 ROWS_PER_BUCKET_CONF = "ledgerloom.ordering.rowsPerBucket"
+LITERAL_BUCKETS_CONF = "ledgerloom.ordering.maxLiteralBuckets"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
+DEFAULT_LITERAL_BUCKETS = 512
+MAX_BUCKETS = 1_000_000
 SAMPLE_PER_BUCKET = 64
 SAMPLE_SEED = 20240601
 
@@ -164,6 +172,11 @@ def prepare_buckets(
         n_buckets = bucket_count_for(df, total)
     if n_buckets <= 1:
         return d.withColumn(_B, F.lit(0)), 1
+    if n_buckets > _literal_bucket_limit(df):
+        ranged = _range_buckets(d, n_buckets)
+        if ranged is not None:
+            return ranged, n_buckets
+        n_buckets = _literal_bucket_limit(df)
     if total is None:
         total = df.count()
     fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(total, 1))
@@ -183,6 +196,25 @@ def prepare_buckets(
     return d.withColumn(_B, F.expr(bucket_sql).cast("int")).drop("__ll_coarse"), len(splits) + 1
 
 
+def _literal_bucket_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(LITERAL_BUCKETS_CONF, str(DEFAULT_LITERAL_BUCKETS))
+    return max(2, int(value))
+
+
+def _range_buckets(d: DataFrame, n_buckets: int) -> DataFrame | None:
+    """Bucket rows with Spark's range partitioner and fix the result in a checkpoint.
+
+    The partitioner samples the key and binary-searches its bounds for every row.  Its
+    sample is not repeatable across plan branches, so the bucketed rows are written to
+    the shared checkpoint folder once and every later step reads them back.  Returns
+    None when the session has no checkpoint folder.
+    """
+    if ensure_checkpoint_dir(d.sparkSession) is None:
+        return None
+    ranged = d.repartitionByRange(n_buckets, F.col(_K)).withColumn(_B, F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def _drop_internal(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return df.drop(_GK, _K, _B, *extra)
 

@@ -101,3 +101,27 @@ def test_split_points_with_awkward_strings_and_times(spark):
     w = Window.partitionBy("name").orderBy("ts", "n")
     expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
     assert same_rows(got.select("name", "n", "pos"), expected.select("name", "n", "pos"))
+
+
+@pytest.fixture()
+def few_literal_buckets(spark):
+    spark.conf.set(O.LITERAL_BUCKETS_CONF, "4")
+    yield
+    spark.conf.unset(O.LITERAL_BUCKETS_CONF)
+
+
+@pytest.mark.parametrize("n_buckets", [9, 50])
+def test_range_partitioned_buckets_match_window(tx, few_literal_buckets, n_buckets):
+    got = O.running_totals(tx, ORDER, {"run": F.col("rc"), "pos": F.lit(1)}, ["region"], n_buckets)
+    w = Window.partitionBy("region").orderBy(*spark_order()).rowsBetween(Window.unboundedPreceding, 0)
+    expected = tx.withColumn("run", F.sum("rc").over(w)).withColumn("pos", F.count(F.lit(1)).over(w))
+    cols = ["id", "region", "rc", "run", "pos"]
+    assert same_rows(got.select(cols), expected.select(cols))
+    tiles = O.equal_count_tiles(tx, ORDER, 4, "q", n_buckets)
+    ntile = tx.withColumn("q", F.ntile(4).over(Window.orderBy(*spark_order())))
+    assert same_rows(tiles.select("id", "rc", "q"), ntile.select("id", "rc", "q"))
+    order = [O.asc("event_time"), O.asc("transaction_id"), O.asc("id")]
+    prev = O.neighbour_values(tx, order, "revenue", "prev", None, ["customer"], n_buckets)
+    wl = Window.partitionBy("customer").orderBy(F.asc_nulls_first("event_time"), F.asc_nulls_first("transaction_id"), "id")
+    lagged = tx.withColumn("prev", F.lag("revenue").over(wl))
+    assert same_rows(prev.select("id", "customer", "prev"), lagged.select("id", "customer", "prev"))
