@@ -395,3 +395,18 @@ def global_revenue_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GLOBAL_REVENUE_STATS_SQL = with_tx("SELECT avg(revenue) AS mean_revenue, stddev_samp(revenue) AS stddev_revenue FROM tx")
+
+
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and rows per calendar day of sale, as one-day tumbling buckets."""
+    return reports.time_bucket_trend(load_tx(spark, data_dir), "day")
+
+
+DAILY_TREND_SQL = with_tx(
+    f"""
+SELECT CAST(date_trunc('day', event_time) AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('day', event_time) + INTERVAL 1 DAY AS TIMESTAMP) AS window_end,
+       {total_sql()} AS total_revenue, CAST(count(*) AS BIGINT) AS transaction_count
+FROM tx WHERE event_time IS NOT NULL GROUP BY 1, 2 ORDER BY window_start
+"""
+)
