@@ -25,7 +25,3 @@ def parse_sale_time(text: Column) -> Column:
     )
     return F.when(text.rlike(SALE_TIME_PATTERN) & (part(1, 4) >= 1), built)
 
-
-def is_malformed_sale_time(text: Column) -> Column:
-    """True for a non-null text that does not name a sale time; false for null text."""
-    return text.isNotNull() & parse_sale_time(text).isNull()

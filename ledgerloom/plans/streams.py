@@ -39,6 +39,7 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str, max_files_per_tr
     raw = streams.raw_transaction_stream(spark, table_path(data_dir, "txn_raw"), max_files_per_trigger)
     q = streams.daily_revenue_stream(ingest.enrich(raw), f"{root}/state_log", f"{root}/checkpoint")
     streams.await_all([q])
+    streams.compact_state_log(spark, f"{root}/state_log", ["region", "day"])
     return streams.daily_revenue_result(spark, f"{root}/state_log")
 
 
@@ -57,6 +58,7 @@ def streaming_customer_spend(spark: SparkSession, data_dir: str, max_files_per_t
     raw = streams.raw_transaction_stream(spark, table_path(data_dir, "txn_raw"), max_files_per_trigger)
     q = streams.customer_spend_stream(ingest.enrich(raw), f"{root}/state_log", f"{root}/checkpoint")
     streams.await_all([q])
+    streams.compact_state_log(spark, f"{root}/state_log", ["customer"])
     return streams.customer_spend_result(spark, f"{root}/state_log")
 
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs: continuous ingest and continuously maintained rollups."""
 
 from ledgerloom.streaming.jobs import (
+    compact_state_log,
     customer_spend_stream,
     daily_revenue_stream,
     ingest_stream,
@@ -9,6 +10,7 @@ from ledgerloom.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_state_log",
     "customer_spend_stream",
     "daily_revenue_stream",
     "ingest_stream",

@@ -103,16 +103,63 @@ def customer_spend_stream(
     return _stateful(agg, output, checkpoint, available_now)
 
 
-def latest_state(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
-    """The current row of every key: the one written by the newest micro-batch."""
+def _snapshots(output: str) -> str:
+    return f"{output}_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """Batch id covered by the newest completed snapshot of the log, if any."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(_snapshots(output))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    covered = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if name.startswith("upto=") and fs.exists(done):
+            covered.append(int(name[len("upto="):]))
+    return max(covered) if covered else None
+
+
+def _current_rows(spark: SparkSession, output: str, keys: Sequence[str], until: int | None = None) -> DataFrame:
     log = spark.read.parquet(output)
+    if until is not None:
+        log = log.where(F.col("batch_id") <= until)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    covered = _newest_snapshot(spark, output)
+    if covered is not None:
+        snapshot = spark.read.parquet(f"{_snapshots(output)}/upto={covered}").withColumn("batch_id", F.lit(covered))
+        log = log.where(F.col("batch_id") > covered).unionByName(snapshot.select(*log.columns))
     latest = log.groupBy(F.struct(*keys).alias("__ll_k")).agg(
         F.max_by(F.struct(*keys, *values), F.col("batch_id")).alias("__ll_row")
     )
     return latest.select(*[F.col(f"__ll_row.{c}").alias(c) for c in [*keys, *values]])
 
 
+def latest_state(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key: the one written by the newest micro-batch.
+
+    Reads the newest completed snapshot (see ``compact_state_log``) and only the
+    batches written after it, so the cost follows the live state, not the log's age.
+    """
+    return _current_rows(spark, output, keys)
+
+
+def compact_state_log(spark: SparkSession, output: str, keys: Sequence[str]) -> int | None:
+    """Write the current state of every key as one snapshot covering the newest batch.
+
+    Safe while the stream runs: the snapshot covers the batches up to the newest one
+    present when it starts, and readers use it only once its write has completed.
+    Returns the batch id it covers, or None for an empty log.
+    """
+    upto = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    _current_rows(spark, output, keys, upto).write.mode("overwrite").parquet(f"{_snapshots(output)}/upto={upto}")
+    return upto
+
+
 def daily_revenue_result(spark: SparkSession, output: str) -> DataFrame:
     """The maintained daily revenue table: region, day, total revenue, row count."""
     s = latest_state(spark, output, ["region", "day"])

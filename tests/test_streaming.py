@@ -66,10 +66,14 @@ def test_stateful_rollups_equal_batch_after_restart(spark, small_dir, scratch):
 
     _land(staged[0], landing)
     run()
+    # Snapshot the state between runs; later reads combine it with newer batches.
+    assert streams.compact_state_log(spark, f"{scratch}/daily", ["region", "day"]) is not None
+    streams.compact_state_log(spark, f"{scratch}/spend", ["customer"])
     for src in staged[1:]:
         _land(src, landing)
     run()
     run()
+    streams.compact_state_log(spark, f"{scratch}/spend", ["customer"])
     tx = ingest.enrich(load_raw(spark, small_dir))
     daily = tx.where(F.col("event_time").isNotNull()).groupBy("region", F.to_date("event_time").alias("day")).agg(
         *reports.money_aggregates(), F.count(F.lit(1)).alias("transaction_count")
