@@ -6,8 +6,9 @@ batch at a time; a pair is dropped once the posterior probability that it reache
 threshold is below the chosen miss probability.  Survivors are verified on their full sets.
 
 A group of copies never becomes all its pairs.  First, every band bucket compares its
-members with one of them; then only members that are still in different components meet, in
-blocks, and bounds from the shingles that no other candidate has rule out most of those.
+members with the one that has the fewest shingles of its own, the likely original; then only
+members that are still in different components meet, in blocks, and bounds from the shingles
+that no other candidate has rule out most of those.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BATCH = 16
 MISS_PROBABILITY = 1e-5
 
 #: Rounds that compare each bucket with one member, and members per block after that.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 BLOCK = 256
 
 #: Up to so many candidate ids (some 30 MB) are sent to every task; more are shuffle-joined.
@@ -193,10 +194,32 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _comparable(classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates that can have a near duplicate: node, signature, bands, size, shared.
+
+    A shingle that only one candidate has is common to no pair.  ``shared`` counts the others;
+    alone, a set can't be closer to another than to this part of itself.
+    """
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    )
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    facts = classes.join(sets.select("node").distinct(), "node").join(own, "node", "left").select(
+        "node", "signature", "bands", F.col("n_shingles").alias("size"), shared.alias("shared")
+    )
+    return stored(facts.where(F.col("shared") * 100 >= F.col("size") * similarity.percent), "near-facts")
+
+
 def _undecided(buckets: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Bucket members with their components, and the buckets with more than one of these and their hub."""
+    """Bucket members with their components, and the buckets with more than one of these and their hub.
+
+    The first hub is the member with the smallest part of its own, later ones are drawn by a hash.
+    """
     members = buckets.join(labels, "node")
-    hub = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component")))
+    rank = F.struct(F.lit(0.0) if turn else F.col("own_part"), F.xxhash64(F.lit(turn), "node"))
+    hub = F.min(F.struct(rank.alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component")))
     open_buckets = (
         members.groupBy("bucket")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), hub.alias("hub"))
@@ -206,25 +229,12 @@ def _undecided(buckets: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFr
     return members, open_buckets
 
 
-def _block_pairs(members: DataFrame, open_buckets: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _block_pairs(members: DataFrame, open_buckets: DataFrame, facts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs (a, b) of different components in one bucket that their sizes and signatures allow."""
-    left = stored(members.join(open_buckets.select("bucket", "members"), "bucket"), "near-open")
-    nodes = left.select("node").distinct()
-    # A shingle that only one candidate has is common to no pair.
-    own = (
-        sets.join(nodes, "node").select("node", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
-    )
-    facts = classes.select("node", "signature", "bands", "n_shingles").join(nodes, "node").join(own, "node", "left")
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    # Alone, a set can't be closer to another than to the part of itself that others share.
-    facts = facts.select("node", "signature", "bands", F.col("n_shingles").alias("size"), shared.alias("shared")).where(
-        F.col("shared") * 100 >= F.col("size") * similarity.percent
-    )
+    left = members.join(open_buckets.select("bucket", "members"), "bucket")
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))
     row = F.struct("node", "component", "size", "shared", "signature", F.array_position("bands", F.col("bucket")).alias("band"), "bands")
-    blocks = left.join(stored(facts, "near-facts"), "node").groupBy("bucket", block.alias("block")).agg(F.collect_list(row).alias("rows"))
+    blocks = left.join(facts, "node").groupBy("bucket", block.alias("block")).agg(F.collect_list(row).alias("rows"))
     blocks = stored(blocks, "near-blocks")
     pairs = blocks.alias("x").join(blocks.alias("y"), "bucket").where("x.block <= y.block").select(
         F.col("x.rows").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.rows")).alias("y")
@@ -283,14 +293,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     buckets = stored(keys.join(shared, "bucket"), "near-buckets")
     candidates = stored(classes.select("node", "sample").join(buckets.select("node").distinct(), "node"), "near-candidates")
     sets = _candidate_sets(docs, candidates, similarity)
-    labels = candidates.select("node", F.col("node").alias("component"))
+    facts = _comparable(classes, sets, similarity)
+    own_part = (1 - F.col("shared") / F.col("size")).alias("own_part")
+    buckets = stored(buckets.join(facts.select("node", own_part), "node"), "near-buckets")
+    labels = facts.select("node", F.col("node").alias("component"))
     for turn in range(HUB_ROUNDS):
         members, open_buckets = _undecided(buckets, labels, turn)
         with_hub = members.join(open_buckets, "bucket").where("component <> hub_component")
         pairs = with_hub.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
         labels = _merged(labels, _linked(pairs, classes, sets, similarity))
     members, open_buckets = _undecided(buckets, labels, 0)
-    labels = _merged(labels, _linked(_block_pairs(members, open_buckets, classes, sets, similarity), classes, sets, similarity))
+    labels = _merged(labels, _linked(_block_pairs(members, open_buckets, facts, similarity), classes, sets, similarity))
     named = classes.select("node", "set_digest", "smallest").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = named.select("set_digest", "component").join(names, "component").select("set_digest", "component_id")

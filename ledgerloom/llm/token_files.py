@@ -26,7 +26,7 @@ from ledgerloom.plans.workspace import fresh_folder
 SHARD_IDS = 1 << 20
 
 #: Texts encoded by one task, in bytes.  A task encodes each distinct word once, so large tasks save work.
-TASK_BYTES = 48 << 20
+TASK_BYTES = 128 << 20
 
 #: The id that ends a document.
 END_ID = 0
@@ -166,29 +166,31 @@ class TextEncoder:
         if len(self._plain) + len(self._spaced) > self._MAX_PIECES:
             self._plain, self._spaced = {}, {}
         newline = self._bytes(["\n"])[0]
-        cut: list[list[list[str]] | None] = []
+        cut: list[tuple[bytes, list[list[str]]] | None] = []
         first, later = set(), set()
         for text in texts:
             if self._special.search(text):
                 cut.append(None)
             elif self._uneven.search(text):
-                cut.append(pieces := [[piece] for piece in self._piece.findall(text)])
-                first.update(piece[0] for piece in pieces)
+                pieces = self._piece.findall(text)
+                cut.append((b"", [[piece] for piece in pieces]))
+                first.update(pieces)
             else:
-                cut.append(lines := [line.split(" ") for line in text.split("\n")])
+                lines = [line.split(" ") for line in text.split("\n")]
+                cut.append((newline, lines))
                 for line in lines:
                     first.add(line[0])
                     later.update(line[1:])
         self._learn(self._plain, first, "")
         self._learn(self._spaced, later, " ")
-        plain, spaced = self._plain, self._spaced
+        plain, spaced = self._plain, self._spaced.__getitem__
         results = []
-        for text, lines in zip(texts, cut, strict=True):
-            if lines is None:
+        for text, parts in zip(texts, cut, strict=True):
+            if parts is None:
                 results.append(self._bytes([text])[0])
             else:
-                between = b"" if self._uneven.search(text) else newline
-                results.append(between.join(plain[line[0]] + b"".join([spaced[piece] for piece in line[1:]]) for line in lines))
+                between, lines = parts
+                results.append(between.join([plain[line[0]] + b"".join(map(spaced, line[1:])) for line in lines]))
         return results
 
 
