@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 # Wide enough for 18 integer digits and 10 fractional digits of a unit price.
 PRICE_DECIMAL = "decimal(28,10)"
-AMOUNT_DECIMAL = "decimal(18,2)"
 
 
 def revenue_from_price(unit_price: Column, quantity: Column) -> Column:
@@ -22,10 +21,11 @@ def revenue_from_price(unit_price: Column, quantity: Column) -> Column:
 
     The price enters as its shortest decimal form (Spark's double-to-decimal cast goes
     through that form), so 1.005 counts as 1.005 rather than the binary 1.00499999...
-    Null when either input is null or the product does not fit 16 integer digits.
+    A price of more than 18 integer digits is multiplied as a double, which has no cents at
+    that size.  Null only when either input is null or the price is no number.
     """
-    product = unit_price.try_cast(PRICE_DECIMAL) * quantity
-    return F.round(product, 2).try_cast(AMOUNT_DECIMAL).cast("double")
+    exact = F.round(unit_price.try_cast(PRICE_DECIMAL) * quantity, 2).cast("double")
+    return F.coalesce(exact, F.when(~F.isnan(unit_price), unit_price * quantity))
 
 
 def cents(amount: Column) -> Column:

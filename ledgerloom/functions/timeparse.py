@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 SALE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exactly four, two, two digits of date, a single space, and two-digit time fields.
-SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SALE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse_sale_time(text: Column) -> Column:

@@ -182,23 +182,47 @@ def quantity_payment_crosstab(tx: DataFrame, above: int = 3) -> DataFrame:
     )
 
 
+def column_names(values: Sequence[str | None], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each value, unique without regard to case.
+
+    A value names its own column.  If an earlier value or ``taken`` has that name already, in
+    any case, a number in parentheses follows.  Null is called ``null``, the empty text ``(empty)``.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for value in values:
+        base = "null" if value is None else value or "(empty)"
+        name, turn = base, 2
+        while name.lower() in used:
+            name, turn = f"{base} ({turn})", turn + 1
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def pivot(
     tx: DataFrame,
     rows: str = "region",
     cols: str = "category",
-    values: Sequence[str] | None = None,
+    values: Sequence[str | None] | None = None,
     fill: float | None = None,
 ) -> DataFrame:
     """Revenue per value of ``rows`` (one row each) by value of ``cols`` (one column each).
 
     Absent pairs are null, or ``fill``.  Pass ``values`` to skip the extra job that
-    discovers the column values.  Converting cents inside the aggregate avoids naming
-    pivoted columns: values that differ only in case would make such names ambiguous.
+    discovers the column values, which come in code-point order with null last.
+    ``column_names`` tells what their columns are called.
     """
-    g = tx.withColumn(REVENUE_CENTS, _rev_cents()).groupBy(rows)
-    out = g.pivot(cols, list(values) if values is not None else None).agg(sum_amount(F.sum(REVENUE_CENTS)))
+    if values is None:
+        found = [row[0] for row in tx.select(cols).distinct().collect()]
+        values = sorted(found, key=lambda value: (value is None, value or ""))
+    names = column_names(values, [rows])
+    sums = [
+        sum_amount(F.sum(F.when(F.col(cols).eqNullSafe(F.lit(value)), _rev_cents()))).alias(name)
+        for value, name in zip(values, names, strict=True)
+    ]
+    out = tx.groupBy(rows).agg(*sums) if sums else tx.select(rows).distinct()
     if fill is not None:
-        out = out.fillna(fill)
+        out = out.select(F.col(rows), *(F.coalesce(F.col(f"`{name.replace('`', '``')}`"), F.lit(fill)).alias(name) for name in names))
     return out.orderBy(F.asc_nulls_first(rows))
 
 

@@ -7,7 +7,6 @@ see exactly what a consumer of the stored data sees.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -126,93 +125,35 @@ def publish_features(spark: SparkSession, tx: DataFrame, root: str, verify: bool
 
     The features are computed once into the flat copy; the partitioned copies are
     written from that stored copy, so the mean revenue and calendar parts are not
-    recomputed.  With ``verify`` every copy is read back and compared with the flat
-    copy (row count, column names and types); a mismatch raises.  Returns the
+    recomputed.  With ``verify`` every copy is read back and compared with the table built
+    from ``tx`` (row count, column names and types); a mismatch raises.  Returns the
     region-partitioned copy as read back, region values exactly as written.
     """
-    fingerprint = source_fingerprint(spark, tx)
-    _write_text(spark, _fingerprint_path(root), "")
-    storage.write_parquet(features.transaction_features(tx), features_path(root, "flat"))
+    built = features.transaction_features(tx)
+    storage.write_parquet(built, features_path(root, "flat"))
     flat = storage.read_parquet(spark, features_path(root, "flat"), FEATURE_SCHEMA)
     for layout in ("region", "month"):
         storage.write_parquet(flat, features_path(root, layout), FEATURE_LAYOUTS[layout])
-    _write_text(spark, _fingerprint_path(root), fingerprint)
     if verify:
-        report = feature_roundtrip(spark, root, flat)
+        report = feature_roundtrip(spark, root, built)
         failed = [r["layout"] for r in report.collect() if not r["passed"]]
         if failed:
             raise RuntimeError(f"feature copies failed verification: {failed}")
     return read_features(spark, root, "region")
 
 
-def ensure_features(spark: SparkSession, tx: DataFrame, root: str) -> None:
-    """Make sure the stored feature copies reflect the input files of ``tx``.
-
-    The copies are rebuilt unless they were completed from exactly the same input
-    files (same paths, sizes and modification times), as recorded when they were
-    written.  Inputs that are not files (such as in-memory rows) always rebuild.
-    """
-    fingerprint = source_fingerprint(spark, tx)
-    complete = all(_exists(spark, f"{features_path(root, layout)}/_SUCCESS") for layout in FEATURE_LAYOUTS)
-    if fingerprint and complete and _read_text(spark, _fingerprint_path(root)) == fingerprint:
-        return
-    publish_features(spark, tx, root, verify=False)
-
-
-def source_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Digest of the files ``df`` reads: path, size and modification time of each.
-
-    Empty when ``df`` reads no files.
-    """
-    files = sorted(df.inputFiles())
-    if not files:
-        return ""
-    digest = hashlib.sha1()
-    conf = spark._jsc.hadoopConfiguration()
-    for name in files:
-        path = spark._jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        digest.update(f"{name}\t{status.getLen()}\t{status.getModificationTime()}\n".encode("utf-8"))
-    return digest.hexdigest()
-
-
-def _fingerprint_path(root: str) -> str:
-    return f"{root}/features/_source_fingerprint"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    out = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).create(jvm_path, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    if not _exists(spark, path):
-        return None
-    jvm = spark._jvm
-    jvm_path = jvm.org.apache.hadoop.fs.Path(path)
-    stream = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).open(jvm_path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line or ""
-
-
 def read_features(spark: SparkSession, root: str, layout: str = "region") -> DataFrame:
     """A stored copy of the feature table under the declared schema, in column order."""
     return storage.read_parquet(spark, features_path(root, layout), FEATURE_SCHEMA, FEATURE_COLUMNS)
 
 
-def feature_roundtrip(spark: SparkSession, root: str, written: DataFrame | None = None) -> DataFrame:
-    """Compare each stored feature copy with the written table."""
-    if written is None:
-        written = storage.read_parquet(spark, features_path(root, "flat"), FEATURE_SCHEMA)
+def feature_roundtrip(spark: SparkSession, root: str, written: DataFrame) -> DataFrame:
+    """Compare each stored feature copy with ``written``, the table as built from its source."""
     copies = {layout: (features_path(root, layout), keys) for layout, keys in FEATURE_LAYOUTS.items()}
     return storage.roundtrip_report(spark, written, copies)
 

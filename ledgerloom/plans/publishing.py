@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators import storage
+from ledgerloom.operators.features import transaction_features
 from ledgerloom.plans import jobs
 from ledgerloom.plans.customers import load_rules
 from ledgerloom.plans.transactions import load_raw, load_tx, with_tx
@@ -41,8 +42,9 @@ FROM tx
 def roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored feature copy: counts written and read back, schema match, pass."""
     root = dataset_root(spark, data_dir)
-    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
-    return jobs.feature_roundtrip(spark, root)
+    tx = load_tx(spark, data_dir)
+    jobs.publish_features(spark, tx, root, verify=False)
+    return jobs.feature_roundtrip(spark, root, transaction_features(tx))
 
 
 def publish_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ UNION ALL SELECT 'error', c, c, true FROM n
 
 def _region_copy(spark: SparkSession, data_dir: str) -> str:
     root = dataset_root(spark, data_dir)
-    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
+    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
     return jobs.features_path(root, "region")
 
 
@@ -123,7 +125,7 @@ FROM tx WHERE region IN ('North', 'Überland')
 def parquet_compacted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table by region with at most ceil(n / 1e6) files per folder."""
     root = dataset_root(spark, data_dir)
-    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
+    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
     feats = jobs.read_features(spark, root, "region")
     path = f"{root}/features/region_compacted"
     storage.compacted_write(feats, path, ["region"], 1_000_000)
@@ -140,7 +142,7 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     root = dataset_root(spark, data_dir)
-    jobs.ensure_features(spark, load_tx(spark, data_dir), root)
+    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
     return jobs.read_features(spark, root, layout)
 
 

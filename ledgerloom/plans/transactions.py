@@ -93,8 +93,10 @@ FROM (
 
 
 def feed_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed upload records, typed under the declared schema."""
-    return feed.accepted_records(load_feed(spark, data_dir))
+    """Well-formed upload records, typed under the declared schema; rejected lines are stored in quarantine."""
+    lines = load_feed(spark, data_dir)
+    storage.write_parquet(feed.rejected_lines(lines), f"{dataset_root(spark, data_dir)}/feed/quarantine")
+    return feed.accepted_records(lines)
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

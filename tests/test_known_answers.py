@@ -1,4 +1,4 @@
-"""Known answers on a 20-row sample of sales, worked out by hand."""
+"""Known answers on a 10-row sample of sales, worked out by hand."""
 
 from __future__ import annotations
 
@@ -17,53 +17,58 @@ def tx(spark):
 def test_totals_and_rollups(tx):
     cat = reports.revenue_by(tx, "category").collect()
     assert [(r.category, r.total_revenue, r.avg_revenue, r.transaction_count, r.units_sold) for r in cat] == [
-        ("Electronics", 6179.47, 772.43, 8, 10),
-        ("Clothing", 800.00, 160.00, 5, 9),
-        ("Food", 739.50, 105.64, 7, 28),
+        ("Tools", 1700.00, 566.67, 3, 4),
+        ("Garden", 206.00, 68.67, 3, 6),
+        ("Books", 171.50, 42.88, 4, 17),
     ]
     region = {r.region: (r.total_revenue, r.avg_revenue, r.transaction_count, r.units_sold) for r in reports.revenue_by(tx, "region").collect()}
-    # North's mean is exactly 571.245; exact cents round it half-up.
-    assert region == {
-        "North": (3427.47, 571.25, 6, 14),
-        "East": (1953.50, 488.38, 4, 7),
-        "West": (1267.00, 316.75, 4, 5),
-        "South": (1071.00, 178.50, 6, 21),
-    }
+    assert region == {"Delta": (1261.00, 420.33, 3, 8), "Coast": (525.00, 131.25, 4, 7), "Hills": (291.50, 97.17, 3, 12)}
+    # The mean of the cash sales is exactly 58.375; exact cents round it half-up.
     pay = [(r.payment_method, r.total_revenue, r.avg_revenue, r.transaction_count) for r in reports.payment_summary(tx).collect()]
-    assert pay == [("credit_card", 6162.97, 684.77, 9), ("debit_card", 786.50, 157.30, 5), ("cash", 769.50, 128.25, 6)]
+    assert pay == [("credit_card", 1700.00, 566.67, 3), ("cash", 233.50, 58.38, 4), ("debit_card", 144.00, 48.00, 3)]
     months = [(r.month, r.total_revenue, r.transaction_count) for r in reports.monthly_trend(tx).collect()]
-    assert months == [("2024-01", 2983.98, 8), ("2024-02", 1610.00, 7), ("2024-03", 3124.99, 5)]
+    assert months == [("2023-05", 479.00, 3), ("2023-06", 273.50, 3), ("2023-07", 1325.00, 4)]
 
 
 def test_summary_statistics(tx):
     s = {r.summary: r.revenue for r in reports.summary_stats(tx).collect()}
-    assert s["count"] == 20.0
-    assert s["mean"] == pytest.approx(385.9485)
-    assert s["stddev"] == pytest.approx(497.38, abs=0.005)
-    assert s["min"] == 17.0 and s["max"] == 1799.98
+    assert s["count"] == 10.0
+    assert s["mean"] == pytest.approx(207.75)
+    assert s["stddev"] == pytest.approx(360.04, abs=0.005)
+    assert s["min"] == 30.0 and s["max"] == 1200.0
 
 
 def test_pivot_and_top_two(tx):
-    pivot = {r.region: (r.Clothing, r.Electronics, r.Food) for r in reports.region_category_pivot(tx).collect()}
-    assert pivot["East"] == (95.00, 1759.50, 99.00)
-    assert pivot["North"] == (150.00, 3049.97, 227.50)
-    assert pivot["South"] == (355.00, 320.00, 396.00)
-    assert pivot["West"] == (200.00, 1050.00, 17.00)
+    pivot = {r.region: (r.Books, r.Garden, r.Tools) for r in reports.region_category_pivot(tx).collect()}
+    assert pivot == {"Coast": (40.00, 175.00, 310.00), "Delta": (30.00, 31.00, 1200.00), "Hills": (101.50, None, 190.00)}
     top = windows.top_n_per_group(tx, "region", 2).collect()
-    assert sorted((r.region, r.transaction_id) for r in top) == sorted(
-        [("East", "T017"), ("East", "T003"), ("North", "T001"), ("North", "T020"),
-         ("South", "T015"), ("South", "T010"), ("West", "T009"), ("West", "T005")]
-    )
+    assert sorted((r.region, r.transaction_id) for r in top) == [
+        ("Coast", "A01"), ("Coast", "A03"), ("Delta", "A04"), ("Delta", "A07"), ("Hills", "A05"), ("Hills", "A06"),
+    ]
+
+
+def test_pivot_columns_differ_without_regard_to_case(spark, scratch):
+    # Categories invented for the test: variants in case, null and the text 'null'.
+    names = ["Electronics", "ELECTRONICS", None, "null", ""]
+    rows = [(i, f"T{i}", "C", "North", name, 1.0 + i, 1, "2024-01-01 10:00:00", "cash") for i, name in enumerate(names)]
+    reports.region_category_pivot(tx_rows(spark, rows)).write.parquet(f"{scratch}/wide")
+    wide = spark.read.parquet(f"{scratch}/wide").first().asDict()
+    assert wide == {"region": "North", "(empty)": 5.0, "ELECTRONICS": 2.0, "Electronics (2)": 1.0, "null": 4.0, "null (2)": 3.0}
+
+
+def test_large_amounts_are_kept(spark):
+    rows = [(i, f"T{i}", "C", "North", "Food", price, 2, "2024-01-01 10:00:00", "cash") for i, price in enumerate([1e17, 1e25])]
+    assert sorted(r.revenue for r in tx_rows(spark, rows).collect()) == [2e17, 2e25]
 
 
 @pytest.mark.parametrize("n_buckets", [1, 3])
 def test_running_total_lag_and_quartiles(tx, n_buckets):
-    run = windows.running_revenue(tx, "region", n_buckets).where("region = 'North'").orderBy("event_time")
-    assert [r.running_revenue for r in run.collect()] == [1799.98, 1862.48, 2012.48, 2262.48, 2427.48, 3427.47]
-    prev = windows.purchase_neighbours(tx, "customer", True, n_buckets).where("customer = 'Alice'").orderBy("event_time")
-    assert [r.prev_revenue for r in prev.collect()] == [None, 1799.98, 62.50, 250.00]
+    run = windows.running_revenue(tx, "region", n_buckets).where("region = 'Coast'").orderBy("event_time")
+    assert [r.running_revenue for r in run.collect()] == [120.00, 430.00, 470.00, 525.00]
+    prev = windows.purchase_neighbours(tx, "customer", True, n_buckets).where("customer = 'Noor'").orderBy("event_time")
+    assert [r.prev_revenue for r in prev.collect()] == [None, 120.00, 310.00]
     q = windows.revenue_quartiles(tx, 4, n_buckets)
-    assert sorted(r.transaction_id for r in q.where("revenue_quartile = 1").collect()) == ["T001", "T005", "T009", "T017", "T020"]
+    assert sorted(r.transaction_id for r in q.where("revenue_quartile = 1").collect()) == ["A03", "A05", "A07"]
 
 
 def test_feature_flags(tx):
@@ -72,41 +77,35 @@ def test_feature_flags(tx):
     def ids(cond):
         return sorted(r.transaction_id for r in f.where(cond).collect())
 
-    assert ids("is_weekend = 1") == ["T002", "T003", "T004", "T011", "T012", "T017", "T018"]
-    assert ids("high_quantity = 1") == ["T004", "T006", "T012", "T019"]
-    assert ids("is_high_value = 1") == ["T001", "T005", "T009", "T017", "T020"]
+    assert ids("is_weekend = 1") == ["A02", "A03", "A05", "A08"]
+    assert ids("high_quantity = 1") == ["A02", "A06", "A09"]
+    assert ids("is_high_value = 1") == ["A03", "A07"]
 
 
 def test_rfm_and_segments(tx):
     scored = segments.segment(rfm.rfm_scores(rfm.rfm_metrics(tx)), segments.DEFAULT_RULES)
     got = {r.customer: (r.recency_days, r.frequency, r.monetary, r.R, r.F, r.M, r.segment) for r in scored.collect()}
     assert got == {
-        "Alice": (0, 4, 3112.47, 4, 4, 4, "Champions"),
-        "Ivan": (1, 2, 420.00, 4, 4, 2, "Loyal"),
-        "Heidi": (2, 2, 800.00, 4, 3, 3, "Loyal"),
-        "Grace": (3, 2, 1659.00, 3, 3, 4, "Loyal"),
-        "Frank": (4, 2, 315.00, 3, 2, 1, "New / Promising"),
-        "Eve": (27, 2, 408.00, 2, 2, 2, "Hibernating / Lost"),
-        "David": (28, 2, 467.00, 2, 1, 3, "Hibernating / Lost"),
-        "Charlie": (29, 2, 294.50, 1, 1, 1, "Hibernating / Lost"),
-        "Bob": (30, 2, 243.00, 1, 1, 1, "Hibernating / Lost"),
+        "Noor": (3, 3, 470.00, 3, 4, 3, "Loyal"),
+        "Pim": (26, 2, 101.50, 1, 1, 1, "Hibernating / Lost"),
+        "Rui": (1, 2, 61.00, 4, 2, 1, "New / Promising"),
+        "Sol": (0, 2, 245.00, 4, 3, 2, "Potential Loyalist"),
+        "Tove": (8, 1, 1200.00, 2, 1, 4, "Hibernating / Lost"),
     }
 
 
 def test_anomalies(tx):
     z = anomalies.zscore(tx)
-    flagged = {r.transaction_id: round(r.z, 2) for r in z.where("is_anomaly").collect()}
-    assert flagged == {"T001": 2.84, "T017": 2.36}
+    assert {r.transaction_id: round(r.z, 2) for r in z.where("is_anomaly").collect()} == {"A07": 2.76}
     both = anomalies.score_both(tx)
     assert both.where("is_category_anomaly").count() == 0
-    at_15 = {r.transaction_id: round(r.category_z, 2) for r in both.where(F.abs("category_z") > 1.5).collect()}
-    assert at_15 == {"T001": 1.66, "T019": 1.54}
+    far = {r.transaction_id: round(r.category_z, 2) for r in both.where(F.abs("category_z") > 1.1).collect()}
+    assert far == {"A01": 1.11, "A07": 1.15, "A09": -1.28}
     robust = anomalies.robust_zscore(tx)
-    assert sorted(r.transaction_id for r in robust.where("is_anomaly").collect()) == ["T001", "T017", "T020"]
-    pop = anomalies.revenue_stats(tx, "population").first()
-    assert pop.stddev_revenue == pytest.approx(484.79, abs=0.005)
+    assert sorted(r.transaction_id for r in robust.where("is_anomaly").collect()) == ["A03", "A05", "A07"]
+    assert anomalies.revenue_stats(tx, "population").first().stddev_revenue == pytest.approx(341.56, abs=0.005)
 
 
 def test_region_health(tx):
     got = {r.region: round(r.region_health_score, 4) for r in reports.region_health_score(tx).collect()}
-    assert got == {"North": 1.0, "East": 0.3878, "South": 0.3333, "West": 0.1451}
+    assert got == {"Delta": 0.6667, "Coast": 0.4488, "Hills": 0.0}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerloom.operators import feed, storage
+from ledgerloom.operators import feed, features, storage
 from ledgerloom.plans import jobs
 from ledgerloom.sources.schemas import FEED_LINE_SCHEMA
 from tests.rows import SAMPLE_SALES, raw_rows, tx_rows
@@ -19,7 +19,7 @@ from tests.rows import SAMPLE_SALES, raw_rows, tx_rows
 
 def test_write_modes(spark, scratch):
     tx = tx_rows(spark, SAMPLE_SALES)
-    for mode, expected in [("overwrite", 20), ("append", 40), ("ignore", 20)]:
+    for mode, expected in [("overwrite", 10), ("append", 20), ("ignore", 10)]:
         path = os.path.join(scratch, mode)
         storage.write_parquet(tx, path, mode="error")
         storage.write_parquet(tx, path, mode=mode)
@@ -28,7 +28,7 @@ def test_write_modes(spark, scratch):
     storage.write_parquet(tx, path, mode="error")
     with pytest.raises(AnalysisException):
         storage.write_parquet(tx, path, mode="error")
-    assert spark.read.parquet(path).count() == 20
+    assert spark.read.parquet(path).count() == 10
 
 
 def test_partition_values_survive_round_trip(spark, scratch):
@@ -40,7 +40,7 @@ def test_partition_values_survive_round_trip(spark, scratch):
         return sorted(vs, key=lambda v: (v is None, v or ""))
 
     assert ordered([r.region for r in feats.collect()]) == ordered(values)
-    report = jobs.feature_roundtrip(spark, scratch).collect()
+    report = jobs.feature_roundtrip(spark, scratch, features.transaction_features(tx_rows(spark, rows))).collect()
     assert {r.layout: r.passed for r in report} == {"region": True, "month": True, "flat": True}
 
 
@@ -72,7 +72,7 @@ def test_partition_layout_counts_rows_per_folder(spark, scratch):
     tx = tx_rows(spark, SAMPLE_SALES)
     storage.write_parquet(tx, scratch + "/by_region", ["region"])
     layout = {r.region: (r.row_count, r.file_count) for r in storage.partition_layout(spark.read.parquet(scratch + "/by_region"), ["region"]).collect()}
-    assert {k: v[0] for k, v in layout.items()} == {"North": 6, "South": 6, "East": 4, "West": 4}
+    assert {k: v[0] for k, v in layout.items()} == {"Coast": 4, "Delta": 3, "Hills": 3}
     assert all(v[1] >= 1 for v in layout.values())
 
 
@@ -119,28 +119,33 @@ def test_feed_append_is_exactly_once_across_reruns_and_crashes(spark, scratch):
     both = first.unionByName(_lines(spark, [(b, 1, HEADER), (b, 2, "200,T200,CU2,South,Food,2.00,2,2024-01-02 10:00:00,cash")]))
     orphan = jobs.accepted_records(_lines(spark, [(b, 2, "200,T200,CU2,South,Food,2.00,2,2024-01-02 10:00:00,cash")]))
     orphan.withColumn("source_file", F.lit(b)).write.parquet(f"{jobs.transactions_path(scratch)}/appended/batch=crashed")
-    assert jobs.read_transactions(spark, scratch).count() == 21
+    assert jobs.read_transactions(spark, scratch).count() == 11
     jobs.append_feed_files(spark, both, scratch)
     table = jobs.read_transactions(spark, scratch)
-    assert table.count() == 22
+    assert table.count() == 12
     assert sorted(r.source_file for r in table.where("source_file is not null").collect()) == [a, b]
     assert table.where("id = 200").first().revenue == 4.0
 
 
-def test_feature_copies_are_reused_only_for_unchanged_inputs(spark, scratch):
-    source = os.path.join(scratch, "raw")
-    raw_rows(spark, SAMPLE_SALES).write.parquet(source)
-    from ledgerloom.operators import ingest
-    from ledgerloom.sources import read_txn_raw
-
-    root = os.path.join(scratch, "out")
-    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
-    marker = os.path.join(jobs.features_path(root, "region"), "_SUCCESS")
-    first = os.path.getmtime(marker)
-    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
-    assert os.path.getmtime(marker) == first
-    assert jobs.read_features(spark, root, "flat").count() == 20
-    raw_rows(spark, SAMPLE_SALES[:5]).write.mode("overwrite").parquet(source)
-    jobs.ensure_features(spark, ingest.enrich(read_txn_raw(spark, source)), root)
-    assert jobs.read_features(spark, root, "flat").count() == 5
-    assert jobs.read_features(spark, root, "region").count() == 5
+def test_round_trip_check_sees_missing_rows_in_every_copy(spark, scratch):
+    tx = tx_rows(spark, SAMPLE_SALES)
+    for layout in jobs.FEATURE_LAYOUTS:
+        jobs.publish_features(spark, tx, scratch)
+        some = jobs.read_features(spark, scratch, layout).limit(4).collect()
+        short = spark.createDataFrame(some, jobs.read_features(spark, scratch, layout).schema)
+        storage.write_parquet(short, jobs.features_path(scratch, layout), jobs.FEATURE_LAYOUTS[layout])
+        report = jobs.feature_roundtrip(spark, scratch, features.transaction_features(tx)).collect()
+        assert {r.layout: r.passed for r in report} == {name: name != layout for name in jobs.FEATURE_LAYOUTS}
+    jobs.publish_features(spark, tx, scratch)
+    assert jobs.read_features(spark, scratch, "flat").count() == 10
+
+
+def test_quoted_fields_and_exact_times(spark):
+    # Lines invented for the test: a line separator inside quotes, a line break after the time.
+    f = "uploads/store-001/2024-01-01/batch-0000001.csv"
+    lines = _lines(spark, [
+        (f, 2, '1,T1,"a\u2028b",North,Food,1.00,1,2024-01-01 10:00:00,cash'),
+        (f, 3, "2,T2,C,North,Food,1.00,1,2024-01-01 10:00:00\n,cash"),
+    ])
+    assert [r.customer for r in feed.accepted_records(lines).collect()] == ["a\u2028b"]
+    assert [r.reason for r in feed.rejected_lines(lines).collect()] == ["bad_timestamp"]
