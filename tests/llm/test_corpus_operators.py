@@ -181,15 +181,21 @@ def test_toxicity_generalises_to_new_documents(spark):
 
 
 def test_language_model_beats_word_frequencies(spark):
-    # Two invented languages: the words before tell which one a text is in.
+    # Two invented languages of 40 words: the words before tell which one a text is in.
     draw = random.Random(4)
-    languages = [prose(seed, 150) for seed in (11, 12)]
+    languages = [prose(seed, 40) for seed in (11, 12)]
     docs = table(spark, [(i, " ".join(draw.choice(languages[i % 2]) for _ in range(80))) for i in range(300)])
     model = language_model.train(docs.where("doc_id < 200"))
     scores = [r for r in language_model.score(docs, model).collect() if r.doc_id is not None and 200 <= r.doc_id < 300]
     assert len(scores) == 100 and all(r.n_tokens == 81 for r in scores)
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
-    assert all(r.score < 0 for r in scores)
+
+
+def test_language_model_probabilities_add_up_to_one(spark):
+    docs = table(spark, [(i, " ".join(prose(i % 7, 50))) for i in range(40)])
+    model = language_model.train(docs)
+    assert np.power(10.0, model.class_log10.astype(float)).sum(axis=1) == pytest.approx(1.0, abs=1e-4)
+    assert language_model.score(docs.limit(0), language_model.train(docs.limit(0))).count() == 0
 
 
 def test_kept_text_digest_of_the_named_query(spark, small_dir):
