@@ -7,8 +7,9 @@ threshold is below the chosen miss probability.  Survivors are verified on their
 
 A group of copies never becomes all its pairs.  First, every band bucket compares its
 members with the one that has the fewest shingles of its own, the likely original; then only
-members that are still in different components meet, in blocks, and bounds from the shingles
-that no other candidate has rule out most of those.
+members that are still in different components meet, in blocks that hold their sets: bounds
+from the shingles that no other candidate has rule out most pairs, and a block returns only
+the links that join components.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ BANDS, ROWS = 32, 5
 BATCH = 16
 MISS_PROBABILITY = 1e-5
 
-#: Rounds that compare each bucket with one member, and members per block after that.
+#: Rounds that compare each bucket with one member; after that, the mean members and shingles per block.
 HUB_ROUNDS = 2
 BLOCK = 256
+BLOCK_SHINGLES = 1_000_000
 
 #: Up to so many candidate ids (some 30 MB) are sent to every task; more are shuffle-joined.
 MAX_BROADCAST_IDS = 1_000_000
@@ -140,13 +143,13 @@ def fewest_matches(similarity: float, miss_probability: float = MISS_PROBABILITY
     return np.array(needed)
 
 
-def surviving(left: np.ndarray, right: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Row numbers of the signature pairs that no batch rules out."""
-    alive = np.arange(len(left))
-    matches = np.zeros(len(left), dtype=np.int64)
+def surviving(left: np.ndarray, right: np.ndarray, needed: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Places of the pairs (left[i], right[j]) of signatures that no batch rules out."""
+    alive = np.arange(len(i))
+    matches = np.zeros(len(i), dtype=np.int64)
     for step, least in enumerate(needed):
         part = slice(step * BATCH, (step + 1) * BATCH)
-        matches = matches + (left[alive, part] == right[alive, part]).sum(axis=1)
+        matches = matches + (left[i[alive], part] == right[j[alive], part]).sum(axis=1)
         keep = matches >= least
         alive, matches = alive[keep], matches[keep]
     return alive
@@ -163,7 +166,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: S
         needed = fewest_matches(similarity.percent / 100)
         for batch in batches:
             if len(batch):
-                alive = surviving(_signatures(batch.column("signature_a")), _signatures(batch.column("signature_b")), needed)
+                rows = np.arange(len(batch))
+                alive = surviving(_signatures(batch.column("signature_a")), _signatures(batch.column("signature_b")), needed, rows, rows)
                 yield batch.select(["a", "b"]).take(pa.array(alive))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,58 +219,97 @@ def _comparable(classes: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _undecided(buckets: DataFrame, labels: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Bucket members with their components, and the buckets with more than one of these and their hub.
 
-    The first hub is the member with the smallest part of its own, later ones are drawn by a hash.
+    The first hub is the member with the smallest part of its own, later ones are drawn by a
+    hash.  Two members have met once either was the hub, so later turns skip such buckets.
     """
     members = buckets.join(labels, "node")
     rank = F.struct(F.lit(0.0) if turn else F.col("own_part"), F.xxhash64(F.lit(turn), "node"))
     hub = F.min(F.struct(rank.alias("rank"), F.col("node").alias("hub"), F.col("component").alias("hub_component")))
     open_buckets = (
         members.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), hub.alias("hub"))
-        .where("low <> high")
-        .select("bucket", "members", "hub.hub", "hub.hub_component")
+        .agg(
+            F.min("component").alias("low"), F.max("component").alias("high"), hub.alias("hub"),
+            F.count("*").alias("members"), F.sum("size").alias("shingles"),
+        )
+        .where(f"low <> high and members > {2 if turn else 1}")
+        .select("bucket", "members", "shingles", "hub.hub", "hub.hub_component")
     )
     return members, open_buckets
 
 
-def _block_pairs(members: DataFrame, open_buckets: DataFrame, facts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs (a, b) of different components in one bucket that their sizes and signatures allow."""
-    left = members.join(open_buckets.select("bucket", "members"), "bucket")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / BLOCK))
-    row = F.struct("node", "component", "size", "shared", "signature", F.array_position("bands", F.col("bucket")).alias("band"), "bands")
-    blocks = left.join(facts, "node").groupBy("bucket", block.alias("block")).agg(F.collect_list(row).alias("rows"))
-    blocks = stored(blocks, "near-blocks")
-    pairs = blocks.alias("x").join(blocks.alias("y"), "bucket").where("x.block <= y.block").select(
-        F.col("x.rows").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.rows")).alias("y")
-    )
+def _spanning_links(ours: pa.Table, theirs: pa.Table, similarity: Similarity, needed: np.ndarray) -> list[tuple[int, int]]:
+    """Links between two blocks of one bucket, as few as join all components that links connect.
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = fewest_matches(similarity.percent / 100)
+    Sizes and signatures rule pairs out; the full sets decide about the others.
+    """
+    node_a, component_a, size_a, shared_a = (ours.column(name).to_numpy() for name in ("node", "component", "size", "shared"))
+    node_b, component_b, size_b, shared_b = (theirs.column(name).to_numpy() for name in ("node", "component", "size", "shared"))
+    i, j = np.nonzero(component_a[:, None] != component_b[None, :])
+    if ours is theirs:
+        i, j = i[i < j], j[i < j]
+    possible = similarity.reached(np.minimum(shared_a[i], shared_b[j]), size_a[i], size_b[j])
+    i, j = i[possible], j[possible]
+    # A pair that shares an earlier band has met there.
+    band = ours.column("band")[0].as_py() - 1
+    bands_a, bands_b = (np.array(side.column("bands").to_pylist(), dtype=np.int64)[:, :band] for side in (ours, theirs))
+    new = ~(bands_a[i] == bands_b[j]).any(axis=1)
+    i, j = i[new], j[new]
+    alive = surviving(_signatures(ours.column("signature")), _signatures(theirs.column("signature")), needed, i, j)
+    i, j = i[alive], j[alive]
+    if not len(i):
+        return []
+
+    sets_a, sets_b = (np.concatenate(list(_word_lists(side.column("shingles").combine_chunks()))) for side in (ours, theirs))
+    ends_a, starts_b = np.cumsum(size_a), np.cumsum(size_b) - size_b
+    shingles, numbers = np.unique(np.concatenate([sets_a, sets_b]), return_inverse=True)
+    numbers_a, numbers_b = numbers[: len(sets_a)], numbers[len(sets_a) :]
+    _, group = np.unique(np.concatenate([component_a, component_b]), return_inverse=True)
+    present = np.zeros(len(shingles), dtype=bool)
+    links = []
+    firsts = np.flatnonzero(np.diff(i, prepend=-1))
+    for first, last in zip(firsts, np.append(firsts[1:], len(i)), strict=True):
+        one, others = i[first], j[first:last]
+        others = others[group[one] != group[len(node_a) + others]]
+        if not len(others):
+            continue
+        mine = numbers_a[ends_a[one] - size_a[one] : ends_a[one]]
+        present[mine] = True
+        common = np.add.reduceat(present[numbers_b], starts_b, dtype=np.int64)[others]
+        present[mine] = False
+        for other in others[similarity.reached(common, size_a[one], size_b[others])]:
+            if group[one] != group[len(node_a) + other]:
+                links.append((node_a[one], node_b[other]))
+                group[group == group[len(node_a) + other]] = group[one]
+    return links
+
+
+def _block_links(members: DataFrame, open_buckets: DataFrame, facts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links (a, b) between different components that meet in a bucket.
+
+    A bucket's members are dealt to blocks of bounded size; each pair of blocks is one group.
+    """
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    dealt = members.select("bucket", "node", "component").join(open_buckets.select("bucket", blocks.alias("blocks")), "bucket")
+    dealt = (
+        dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .join(facts, "node").join(sets, "node")
+        .withColumn("band", F.array_position("bands", F.col("bucket")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
 
-        def columns(rows: list[dict]) -> tuple[np.ndarray, ...]:
-            numbers = [np.array([row[name] for row in rows], dtype=np.int64) for name in ("node", "component", "size", "shared")]
-            signatures = np.frombuffer(b"".join(row["signature"] for row in rows), dtype=np.uint16).reshape(len(rows), -1)
-            return *numbers, signatures, np.array([row["bands"] for row in rows], dtype=np.int64)
+    def compared(table: pa.Table) -> pa.Table:
+        ours = theirs = table
+        low, high = table.column("low")[0], table.column("high")[0]
+        if low != high:
+            ours, theirs = (table.filter(pc.equal(table.column("block"), block)) for block in (low, high))
+        links = []
+        if len(ours) and len(theirs):
+            links = _spanning_links(ours, theirs, similarity, fewest_matches(similarity.percent / 100))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
-        for batch in batches:
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                rows = x.as_py()
-                band = rows[0]["band"] - 1
-                ours = columns(rows)
-                theirs = columns(y.as_py()) if y.is_valid else ours
-                i, j = np.nonzero(ours[1][:, None] != theirs[1][None, :])
-                if not y.is_valid:
-                    i, j = i[i < j], j[i < j]
-                common = np.minimum(ours[3][i], theirs[3][j])
-                possible = 100 * common >= similarity.percent * (ours[2][i] + theirs[2][j] - common)
-                i, j = i[possible], j[possible]
-                # A pair that shares an earlier band has met there.
-                new = ~(ours[5][i, :band] == theirs[5][j, :band]).any(axis=1)
-                i, j = i[new], j[new]
-                alive = surviving(ours[4][i], theirs[4][j], needed)
-                yield pa.RecordBatch.from_arrays([pa.array(ours[0][i[alive]]), pa.array(theirs[0][j[alive]])], names=["a", "b"])
-
-    return pairs.mapInArrow(compared, "a bigint, b bigint")
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compared, "a bigint, b bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -295,15 +338,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = _candidate_sets(docs, candidates, similarity)
     facts = _comparable(classes, sets, similarity)
     own_part = (1 - F.col("shared") / F.col("size")).alias("own_part")
-    buckets = stored(buckets.join(facts.select("node", own_part), "node"), "near-buckets")
+    buckets = stored(buckets.join(facts.select("node", "size", own_part), "node"), "near-buckets")
     labels = facts.select("node", F.col("node").alias("component"))
     for turn in range(HUB_ROUNDS):
         members, open_buckets = _undecided(buckets, labels, turn)
         with_hub = members.join(open_buckets, "bucket").where("component <> hub_component")
         pairs = with_hub.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
         labels = _merged(labels, _linked(pairs, classes, sets, similarity))
-    members, open_buckets = _undecided(buckets, labels, 0)
-    labels = _merged(labels, _linked(_block_pairs(members, open_buckets, facts, similarity), classes, sets, similarity))
+    members, open_buckets = _undecided(buckets, labels, HUB_ROUNDS)
+    labels = _merged(labels, _block_links(members, open_buckets, facts, sets, similarity))
     named = classes.select("node", "set_digest", "smallest").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = named.select("set_digest", "component").join(names, "component").select("set_digest", "component_id")
@@ -318,7 +361,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def _candidate_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingle sets of the candidate classes, each from a row that has it: node, shingles.
 
-    A row that repeats gives its set again, which does no harm: links are made distinct.
+    A row that repeats gives its set again, which does no harm: it only repeats comparisons.
     """
     wanted = candidates.select("node", F.col("sample.doc_id").alias("sample_id"), F.col("sample.text_hash").alias("sample_hash"))
     if candidates.count() <= MAX_BROADCAST_IDS:

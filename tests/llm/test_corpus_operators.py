@@ -56,7 +56,10 @@ def test_reparameterised_benchmark_texts_are_found(spark):
     assert decontamination.without_leaks(table(spark, rows), benchmark).count() == len(rows) + len(ODD) - 2
 
 
-def test_near_duplicate_groups_equal_a_pairwise_comparison(spark):
+@pytest.mark.parametrize("hub_rounds, block", [(near_duplicates.HUB_ROUNDS, near_duplicates.BLOCK), (0, 2)])
+def test_near_duplicate_groups_equal_a_pairwise_comparison(spark, monkeypatch, hub_rounds, block):
+    monkeypatch.setattr(near_duplicates, "HUB_ROUNDS", hub_rounds)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rows, draw = [], random.Random(5)
     for group in range(12):
         base = prose(100 + group, 60)
