@@ -173,10 +173,7 @@ def prepare_buckets(
     if n_buckets <= 1:
         return d.withColumn(_B, F.lit(0)), 1
     if n_buckets > _literal_bucket_limit(df):
-        ranged = _range_buckets(d, n_buckets)
-        if ranged is not None:
-            return ranged, n_buckets
-        n_buckets = _literal_bucket_limit(df)
+        return _range_buckets(d, n_buckets), n_buckets
     if total is None:
         total = df.count()
     fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(total, 1))
@@ -201,16 +198,15 @@ def _literal_bucket_limit(df: DataFrame) -> int:
     return max(2, int(value))
 
 
-def _range_buckets(d: DataFrame, n_buckets: int) -> DataFrame | None:
+def _range_buckets(d: DataFrame, n_buckets: int) -> DataFrame:
     """Bucket rows with Spark's range partitioner and fix the result in a checkpoint.
 
     The partitioner samples the key and binary-searches its bounds for every row.  Its
     sample is not repeatable across plan branches, so the bucketed rows are written to
-    the shared checkpoint folder once and every later step reads them back.  Returns
-    None when the session has no checkpoint folder.
+    the shared checkpoint folder once and every later step reads them back.
     """
     if ensure_checkpoint_dir(d.sparkSession) is None:
-        return None
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     ranged = d.repartitionByRange(n_buckets, F.col(_K)).withColumn(_B, F.spark_partition_id())
     return ranged.checkpoint(eager=True)
 

@@ -2,15 +2,18 @@
 
 Writers rebalance rows before a partitioned write so that a hot partition value is
 spread over several tasks instead of one, while ``compacted_write`` bounds the number
-of files per folder exactly.  Readers take an optional schema; partition values come
-back exactly as written when the partition column is declared as a string.
+of files per folder exactly.  Readers take an optional schema.
+
+Spark stores null, the empty text and its own marker for null in the same folder.  Writers
+here therefore put a ``~`` before such texts (``folder_key``), and readers that know the
+partition columns take it off again, so that text values come back exactly as written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +21,25 @@ from ledgerloom.operators import ordering as O
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
+#: What the names of folders for null-like texts end in, after any number of ``~``.
+_NULL_LIKE = "(__HIVE_DEFAULT_PARTITION__)?"
+
+
+def folder_key(text: Column) -> Column:
+    """The folder name for a text value: ``~`` goes before texts that Spark would read as null."""
+    return F.when(text.rlike(rf"\A~*{_NULL_LIKE}\z"), F.concat(F.lit("~"), text)).otherwise(text)
+
+
+def folder_value(key: Column) -> Column:
+    """The text value that ``folder_key`` turned into ``key``."""
+    return F.when(key.rlike(rf"\A~+{_NULL_LIKE}\z"), F.substr(key, F.lit(2))).otherwise(key)
+
+
+def with_partition_texts(df: DataFrame, partition_by: Sequence[str], convert: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``folder_key`` or ``folder_value`` applied to its text partition columns."""
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    return df.withColumns({c: convert(F.col(c)) for c in texts}) if texts else df
+
 
 def write_parquet(
     df: DataFrame,
@@ -32,7 +54,8 @@ def write_parquet(
     adaptive execution splits oversized partitions, so a value holding a third of the
     rows is written by many tasks, and coalesces small ones to avoid tiny files.
     """
-    data = df.hint("rebalance", *partition_by) if partition_by else df
+    data = with_partition_texts(df, partition_by, folder_key)
+    data = data.hint("rebalance", *partition_by) if partition_by else data
     writer = data.write.mode(mode)
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_rows_per_file))
@@ -53,11 +76,13 @@ def compacted_write(
     Rows get an exact position within their partition value (bucketed, so a hot value
     is numbered by many tasks); positions cut each value into chunks of at most
     ``max_rows_per_file`` rows, and every chunk goes to one writer task.  A folder with
-    n rows therefore receives ceil(n / max) chunks, each one file.
+    n rows therefore receives ceil(n / max) chunks, each one file.  The first columns keep
+    similar rows together; a hash of the row spreads those that agree in them.
     """
     keys = list(partition_by)
-    order = [O.asc(c) for c in df.columns if c not in keys and _orderable(df.schema[c].dataType)][:3]
-    pos = O.row_positions(df, order, "__ll_pos", keys)
+    leading = [O.asc(c) for c in df.columns if c not in keys and _orderable(df.schema[c].dataType)][:3]
+    hashed = with_partition_texts(df, keys, folder_key).withColumn("__ll_hash", F.xxhash64(*df.columns))
+    pos = O.row_positions(hashed, [*leading, O.asc("__ll_hash")], "__ll_pos", keys).drop("__ll_hash")
     chunk = F.call_function("div", F.col("__ll_pos") - 1, F.lit(int(max_rows_per_file)))
     chunked = pos.withColumn("__ll_chunk", chunk)
     n_chunks = max(1, chunked.select(*keys, "__ll_chunk").distinct().count())
@@ -74,10 +99,14 @@ def read_parquet(
     path: str,
     schema: T.StructType | None = None,
     columns: Sequence[str] | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Read Parquet, optionally under a declared schema and in a chosen column order."""
+    """Read Parquet, optionally under a declared schema and in a chosen column order.
+
+    ``partition_by`` names the columns it was partitioned by, to restore their texts.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = with_partition_texts(reader.parquet(path), partition_by, folder_value)
     return df.select(*columns) if columns is not None else df
 
 
@@ -96,7 +125,8 @@ def pruned_read(
     projection reaches the Parquet scan (``ReadSchema``).
     """
     df = read_parquet(spark, path, schema)
-    return df.where(F.col(partition_column).isin(*values)).select(partition_column, *columns)
+    wanted = df.where(F.col(partition_column).isin(*[folder_key(F.lit(v)) for v in values]))
+    return with_partition_texts(wanted, [partition_column], folder_value).select(partition_column, *columns)
 
 
 def partition_layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -109,11 +139,12 @@ def partition_layout(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     per_file = df.select(
         *keys, F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
     ).groupBy(*keys, "file_path").agg(F.count(F.lit(1)).alias("rows"), F.max("file_size").alias("file_size"))
-    return per_file.groupBy(*keys).agg(
+    per_folder = per_file.groupBy(*keys).agg(
         F.sum("rows").alias("row_count"),
         F.count(F.lit(1)).alias("file_count"),
         F.sum("file_size").alias("bytes"),
     )
+    return with_partition_texts(per_folder, keys, folder_value)
 
 
 def folder_file_counts(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:

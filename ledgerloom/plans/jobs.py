@@ -86,6 +86,7 @@ def append_feed_files(spark: SparkSession, lines: DataFrame, root: str) -> str |
         F.col("file_name").alias("source_file"),
     )
     storage.write_parquet(enriched, f"{table}/appended/batch={batch}")
+    # One file, so that the ledger entry appears as a whole or not at all.
     files.select("file_name").coalesce(1).write.mode("overwrite").parquet(f"{ledger}/batch={batch}")
     return batch
 
@@ -149,7 +150,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_features(spark: SparkSession, root: str, layout: str = "region") -> DataFrame:
     """A stored copy of the feature table under the declared schema, in column order."""
-    return storage.read_parquet(spark, features_path(root, layout), FEATURE_SCHEMA, FEATURE_COLUMNS)
+    return storage.read_parquet(spark, features_path(root, layout), FEATURE_SCHEMA, FEATURE_COLUMNS, FEATURE_LAYOUTS[layout])
 
 
 def feature_roundtrip(spark: SparkSession, root: str, written: DataFrame) -> DataFrame:

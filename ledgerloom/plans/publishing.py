@@ -172,7 +172,7 @@ def parquet_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
     Types come from the Parquet footers and the region column from the folder names,
     moved to the end; the selected columns are those a consumer of the table needs.
     """
-    back = spark.read.parquet(_region_copy(spark, data_dir))
+    back = storage.read_parquet(spark, _region_copy(spark, data_dir), partition_by=["region"])
     return back.select(
         "transaction_id", "customer", "region", "category", "revenue", "month", "is_weekend", "is_high_value", "high_quantity"
     )

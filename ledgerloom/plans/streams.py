@@ -27,7 +27,7 @@ def streaming_ingest_to_parquet(spark: SparkSession, data_dir: str, max_files_pe
     root = _stream_root(spark, data_dir, "ingest")
     raw = streams.raw_transaction_stream(spark, table_path(data_dir, "txn_raw"), max_files_per_trigger)
     streams.await_all(streams.ingest_stream(raw, f"{root}/table", f"{root}/quarantine", f"{root}/checkpoints"))
-    return storage.read_parquet(spark, f"{root}/table", ENRICHED_SCHEMA, ENRICHED_COLUMNS)
+    return storage.read_parquet(spark, f"{root}/table", ENRICHED_SCHEMA, ENRICHED_COLUMNS, ["region"])
 
 
 STREAMING_INGEST_TO_PARQUET_SQL = TRANSACTION_INGEST_SQL

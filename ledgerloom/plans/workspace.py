@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.checkpointing import ensure_checkpoint_dir
 
@@ -36,3 +36,14 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder for one run of ``purpose``."""
     return f"{work_root(spark)}/runs/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    A lost executor then costs a re-read, later steps see exactly the rows that were
+    written, and Spark knows the table's size in bytes.
+    """
+    path = f"{fresh_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.money import cents, cents_to_amount
-from ledgerloom.operators import ingest
+from ledgerloom.operators import ingest, storage
 from ledgerloom.sources.schemas import ENRICHED_COLUMNS, RAW_TXN_SCHEMA
 
 
@@ -51,8 +51,11 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def ingest_stream(
     raw: DataFrame, table: str, quarantine: str, checkpoint_root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the two sinks: enriched rows by region, malformed rows apart."""
-    enriched = ingest.enrich(raw).select(*ENRICHED_COLUMNS)
+    """Start the two sinks: enriched rows by region, malformed rows apart.
+
+    Read the table with ``storage.read_parquet`` and ``partition_by=["region"]``.
+    """
+    enriched = storage.with_partition_texts(ingest.enrich(raw).select(*ENRICHED_COLUMNS), ["region"], storage.folder_key)
     tq = _start(
         enriched.writeStream.format("parquet").option("path", table).partitionBy("region").outputMode("append"),
         f"{checkpoint_root}/table",
@@ -154,8 +157,8 @@ def compact_state_log(spark: SparkSession, output: str, keys: Sequence[str]) ->
     Returns the batch id it covers, or None for an empty log.
     """
     upto = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
+    if upto is None or upto == _newest_snapshot(spark, output):
+        return upto
     _current_rows(spark, output, keys, upto).write.mode("overwrite").parquet(f"{_snapshots(output)}/upto={upto}")
     return upto
 

@@ -149,3 +149,23 @@ def test_quoted_fields_and_exact_times(spark):
     ])
     assert [r.customer for r in feed.accepted_records(lines).collect()] == ["a\u2028b"]
     assert [r.reason for r in feed.rejected_lines(lines).collect()] == ["bad_timestamp"]
+
+
+def test_null_like_texts_survive_partition_folders(spark, scratch):
+    texts = ["", None, "~", "~~", "North", "~North", "__HIVE_DEFAULT_PARTITION__", "~__HIVE_DEFAULT_PARTITION__"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, region string")
+    storage.write_parquet(df, f"{scratch}/plain", ["region"])
+    storage.compacted_write(df, f"{scratch}/compacted", ["region"], 10)
+    for name in ("plain", "compacted"):
+        back = storage.read_parquet(spark, f"{scratch}/{name}", df.schema, ["n", "region"], ["region"])
+        assert sorted(map(tuple, back.collect())) == list(enumerate(texts))
+    assert [r.n for r in storage.pruned_read(spark, f"{scratch}/plain", "region", [""], ["n"], df.schema).collect()] == [0]
+    layout = storage.partition_layout(spark.read.schema(df.schema).parquet(f"{scratch}/plain"), ["region"])
+    assert {r.region for r in layout.collect()} == set(texts)
+
+
+def test_compaction_spreads_rows_that_agree_in_their_first_columns(spark, scratch):
+    df = spark.range(1000).selectExpr("'x' as a", "'x' as b", "'x' as c", "id", "'North' as region")
+    storage.compacted_write(df, f"{scratch}/rows", ["region"], 300)
+    files = spark.read.parquet(f"{scratch}/rows").groupBy("_metadata.file_path").count().collect()
+    assert len(files) <= 4 and sum(r["count"] for r in files) == 1000 and max(r["count"] for r in files) <= 300
