@@ -1,14 +1,12 @@
-"""Text conventions and storage steps shared by the corpus operators."""
+"""Text conventions shared by the corpus operators."""
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.workspace import fresh_folder
-
 #: The characters that separate words: space, tab, newline, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\x0c\r"
 #: One word as a regular expression, and the gap between two.
@@ -16,17 +14,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Tables used more than once are stored this way: a lost executor then costs a
-    re-read, and later steps see exactly the rows that were written.
-    """
-    path = f"{fresh_folder(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     plain = F.octet_length(text) == F.char_length(text)

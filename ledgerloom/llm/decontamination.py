@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import GAP, SPACES, stored
+from ledgerloom.llm.common import GAP, SPACES
+from ledgerloom.plans.workspace import stored
 
 #: Words in a template window, and the share of a benchmark text's windows that marks a leak.
 WINDOW_WORDS = 5

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import SPACES, ascii_lower, stored
+from ledgerloom.llm.common import SPACES, ascii_lower
+from ledgerloom.plans.workspace import stored
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = ["hash_a", "hash_b"]

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import WORD, stored
+from ledgerloom.llm.common import WORD
+from ledgerloom.plans.workspace import stored
 
 #: No document may enter the mix more often than this.
 MAX_COPIES = 3

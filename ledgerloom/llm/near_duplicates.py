@@ -25,8 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import GAP, SPACES, ascii_lower, stored
+from ledgerloom.llm.common import GAP, SPACES, ascii_lower
 from ledgerloom.llm.components import connected
+from ledgerloom.plans.workspace import stored
 
 #: Signature values per document: BANDS bands of ROWS values.  Of pairs at similarity 0.8, three in
 #: a million share no band.

@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import GAP, SPACES, ascii_lower, stored, text_crc_fold, words_of
+from ledgerloom.llm.common import GAP, SPACES, ascii_lower, text_crc_fold, words_of
+from ledgerloom.plans.workspace import stored
 
 #: A classifier is fitted on about so many labelled documents at most, drawn by a hash of their id.
 MAX_TRAINING_DOCUMENTS = 200_000
