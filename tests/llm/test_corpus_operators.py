@@ -194,6 +194,18 @@ def test_language_model_beats_word_frequencies(spark):
     assert sum(r.score for r in scores) > sum(r.base_score for r in scores)
 
 
+def test_language_model_learns_which_rare_words_follow_each_other(spark):
+    # Invented words of one ending, always in the same order; none is more frequent than others.
+    words = [f"{stem}{k}xx" for k in range(100) for stem in ("ab", "cd", "ef", "gh")]
+    docs = table(spark, [(i, " ".join(words)) for i in range(60)])
+    model = language_model.train(docs)
+    draw = random.Random(8)
+    new = table(spark, [(1, " ".join(words[150:350])), (2, " ".join(draw.sample(words[150:350], 200)))])
+    scores = {r.doc_id: r for r in language_model.score(new, model).collect()}
+    assert scores[1].base_score == pytest.approx(scores[2].base_score)
+    assert scores[1].score > scores[2].score + 200
+
+
 def test_language_model_probabilities_add_up_to_one(spark):
     docs = table(spark, [(i, " ".join(prose(i % 7, 50))) for i in range(40)])
     model = language_model.train(docs)
