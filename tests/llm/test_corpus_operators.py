@@ -164,6 +164,35 @@ def test_licences_are_found_in_other_layouts(spark):
     assert result[3] == ([], False) and result[901] == ([], False)
 
 
+def test_licences_are_found_inside_other_text(spark):
+    known = dict(reversed(licenses.KNOWN_LICENSES))
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    apache = """ * Copyright 2021 A. Person
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */"""
+    bsd = known["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor").replace("1. ", "* ").replace("retain the above ", "retain the above\n")
+    texts = {1: ("MIT", known["MIT"]), 2: ("Apache-2.0", apache), 3: ("BSD-3-Clause", bsd), 4: ("BSD-2-Clause", known["BSD-2-Clause"])}
+    for place, name in enumerate(sorted(os.listdir(folder)), 5):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts[place] = (name.removesuffix(".txt"), file.read())
+    rows = [(i, f"A readme of ours.\n\n{text}\n\nint main() {{}}") for i, (_, text) in texts.items()]
+    rows.append((100, known["MIT"].split("\n\n")[0] + "\n\nother\n\n" + known["MIT"].split("\n\n")[2]))
+    result = {r.doc_id: (r.licenses, r.license_only) for r in licenses.scan_licenses(table(spark, rows)).collect()}
+    assert {i: result[i] for i in texts} == {i: ([name], False) for i, (name, _) in texts.items()}
+    assert result[100] == ([], False)
+
+
 def test_toxicity_generalises_to_new_documents(spark):
     # The insults are invented words.
     draw, insults = random.Random(9), ["grobnik", "fluzzard", "snarvel"]
