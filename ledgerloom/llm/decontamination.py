@@ -18,7 +18,7 @@ from ledgerloom.plans.workspace import stored
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 
-#: Benchmark windows with more placeholders say too little about their text and are left out.
+#: The template of a window with more placeholders says too little; its values are compared too.
 MAX_PLACEHOLDERS = 2
 
 #: Up to so many benchmark windows (some 50 MB) are sent to every task; more are shuffle-joined.
@@ -55,63 +55,71 @@ def _typed_text(text: Column) -> Column:
     return F.btrim(F.lower(text), F.lit(SPACES))
 
 
+def _dense(position: str) -> str:
+    """SQL that tells whether the window of ``words`` at ``position`` has many placeholders."""
+    return f"size(filter(slice(words, {position} + 1, {WINDOW_WORDS}), w -> startswith(w, '{_MARK}'))) > {MAX_PLACEHOLDERS}"
+
+
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
     """One row per template window of the column text: key, words, position, window (a hash).
 
-    ``words`` are the typed words of the whole text.  A text of fewer than five words is
+    ``words`` are the typed words of the whole text.  The hash of a window with more than
+    ``MAX_PLACEHOLDERS`` placeholders includes their values.  A text of fewer than five words is
     one window, and so is a text without any.
     """
     start = f"greatest(size(template) - {WINDOW_WORDS}, 0)"
     parts = ", ".join(f"get(template, i + {k})" for k in range(WINDOW_WORDS))
+    # Without its type: a first word looks like a name when the text stands inside a sentence.
+    values = ", ".join(f"if(startswith(get(words, i + {k}), '{_MARK}'), substring(get(words, i + {k}), 3), get(words, i + {k}))" for k in range(WINDOW_WORDS))
+    window = f"if(marked and {_dense('i')}, xxhash64(1, {values}), xxhash64({parts}))"
     template = F.when(F.col("marked"), F.split(F.regexp_replace("typed", rf"({_MARK}.)[^\x20\x09-\x0D]*", "$1"), GAP))
     return (
         texts.select(F.col(key).alias(key), _typed_text(F.col("text")).alias("typed"))
         .select(key, "typed", F.contains("typed", F.lit(_MARK)).alias("marked"), F.split("typed", GAP).alias("words"))
         .select(key, "marked", "words", template.otherwise(F.col("words")).alias("template"))
-        .select(key, "words", F.posexplode(F.expr(f"transform(sequence(0, {start}), i -> xxhash64({parts}))")).alias("position", "window"))
+        .select(key, "words", F.posexplode(F.expr(f"transform(sequence(0, {start}), i -> {window})")).alias("position", "window"))
     )
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark texts found in documents: doc_id, item_id, n_windows, n_found, share, verbatim.
 
-    A pair is returned when at least ``MIN_SHARE`` of the item's template windows occur in
-    the document.  Occurrences at one distance between the two texts belong together; those
+    A pair is returned when at least ``MIN_SHARE`` of the item's windows occur in the document,
+    or of those windows whose values may differ.  Occurrences at one distance between the two texts belong together; those
     whose placeholder values do not correspond one to one are not counted.  ``verbatim``
     tells that all values are the item's own.  Items that repeat are found each on their own;
     documents of one id count as one.  Tables may have further columns.
     """
-    telling = f"size(filter(slice(words, position + 1, {WINDOW_WORDS}), w -> startswith(w, '{_MARK}'))) <= {MAX_PLACEHOLDERS}"
     items = stored(
         template_windows(benchmark.select("item_id", "text").distinct(), "item_id")
-        .where(telling)
         .where(F.col("words")[0] != "")
-        .select("item_id", F.col("words").alias("item_words"), F.col("position").alias("at"), "window"),
+        .select("item_id", F.col("words").alias("item_words"), F.col("position").alias("at"), "window", F.expr(_dense("position")).alias("dense")),
         "benchmark-windows",
     )
-    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"), F.count_distinct(F.when(~F.col("dense"), F.col("at"))).alias("n_open"))
     sought = F.broadcast(items) if items.count() <= MAX_BROADCAST_WINDOWS else items
 
     def values(words: str, at: str) -> Column:
         return F.slice(words, F.col(at) + 1, F.lit(WINDOW_WORDS))
 
     found = template_windows(docs.select("doc_id", "text"), "doc_id").join(sought, "window").select(
-        "doc_id", "item_id", "at", (F.col("position") - F.col("at")).alias("shift"),
+        "doc_id", "item_id", "at", "dense", (F.col("position") - F.col("at")).alias("shift"),
         F.arrays_zip(values("item_words", "at").alias("ours"), values("words", "position").alias("theirs")).alias("pairs"),
     )
     typed = F.expr("array_distinct(filter(flatten(collect_list(pairs)), p -> startswith(p.ours, '\x01') or startswith(p.theirs, '\x01')))")
     occurrences = (
         found.groupBy("doc_id", "item_id", "shift")
-        .agg(F.collect_set("at").alias("found"), typed.alias("slots"))
+        .agg(F.collect_set(F.struct("at", "dense")).alias("found"), typed.alias("slots"))
         .where("size(slots) = size(array_distinct(slots.ours)) and size(slots) = size(array_distinct(slots.theirs))")
         .withColumn("verbatim", F.expr("forall(slots, p -> p.ours = p.theirs)"))
     )
     share = F.col("n_found") / F.col("n_windows")
     return (
         occurrences.groupBy("doc_id", "item_id")
-        .agg(F.expr("size(array_distinct(flatten(collect_list(found))))").alias("n_found"), F.bool_and("verbatim").alias("verbatim"))
+        .agg(F.expr("array_distinct(flatten(collect_list(found)))").alias("found"), F.bool_and("verbatim").alias("verbatim"))
+        .withColumn("n_found", F.size("found"))
         .join(sizes, "item_id")
-        .where(share >= MIN_SHARE)
+        .where((share >= MIN_SHARE) | (F.expr("size(filter(found, f -> not f.dense)) / nullif(n_open, 0)") >= MIN_SHARE))
         .select("doc_id", "item_id", F.col("n_windows").cast("long"), F.col("n_found").cast("long"), share.alias("share"), "verbatim")
     )
 

@@ -56,6 +56,13 @@ def test_reparameterised_benchmark_texts_are_found(spark):
     assert decontamination.without_leaks(table(spark, rows), benchmark).count() == len(rows) + len(ODD) - 2
 
 
+def test_benchmark_texts_full_of_numbers_are_found(spark):
+    # Invented questions.
+    benchmark = spark.createDataFrame([(1, "What is 12 + 7 * 3?"), (2, "Add 5, 6, 7, 8, 9 and 10")], "item_id int, text string")
+    rows = [(1, "We ask: What is 12 + 7 * 3? Nobody knows"), (2, "Please Add 5, 6, 7, 8, 9 and 10 now"), (3, "What is 1 + 2 * 4?")]
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()} == {(1, 1), (2, 2)}
+
+
 @pytest.mark.parametrize("hub_rounds, block", [(near_duplicates.HUB_ROUNDS, near_duplicates.BLOCK), (0, 2)])
 def test_near_duplicate_groups_equal_a_pairwise_comparison(spark, monkeypatch, hub_rounds, block):
     monkeypatch.setattr(near_duplicates, "HUB_ROUNDS", hub_rounds)
