@@ -2,8 +2,8 @@
 
 Texts are turned into templates: numbers, names and units become typed placeholders, all
 else is lower-cased and loses its punctuation.  Five-word template windows are joined on
-their hashes.  Where a placeholder stands, the values it replaced must correspond one to
-one within an occurrence, as they do when a question was given new parameters.
+their hashes.  Where a placeholder stands, a value must be the benchmark's own or the one that
+mostly replaces it within the occurrence, as when a question was given new parameters.
 """
 
 from __future__ import annotations
@@ -85,8 +85,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark texts found in documents: doc_id, item_id, n_windows, n_found, share, verbatim.
 
     A pair is returned when at least ``MIN_SHARE`` of the item's windows occur in the document,
-    or of those windows whose values may differ.  Occurrences at one distance between the two texts belong together; those
-    whose placeholder values do not correspond one to one are not counted.  ``verbatim``
+    or of those windows whose values may differ.  Windows at one distance between the two texts belong together; of these,
+    only windows whose values contradict the usual replacements are not counted.  ``verbatim``
     tells that all values are the item's own.  Items that repeat are found each on their own;
     documents of one id count as one.  Tables may have further columns.
     """
@@ -106,12 +106,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", "at", "dense", (F.col("position") - F.col("at")).alias("shift"),
         F.arrays_zip(values("item_words", "at").alias("ours"), values("words", "position").alias("theirs")).alias("pairs"),
     )
-    typed = F.expr("array_distinct(filter(flatten(collect_list(pairs)), p -> startswith(p.ours, '\x01') or startswith(p.theirs, '\x01')))")
+    slots = f"filter(flatten(windows.pairs), p -> startswith(p.ours, '{_MARK}'))"
+    # Each pair of values with how often it occurs; of equally frequent ones, the unchanged value comes first.
+    kinds = "transform(array_distinct(slots), p -> struct(p as pair, struct(size(filter(slots, q -> q = p)) as n, p.ours = p.theirs as own, p.theirs as theirs) as weight))"
+    usual = "transform(filter(kinds, a -> not exists(kinds, b -> b.pair.ours = a.pair.ours and b.weight > a.weight)), a -> a.pair)"
+    own = "forall(w.pairs, p -> p.ours = p.theirs)"
+    fits = f"forall(w.pairs, p -> not startswith(p.ours, '{_MARK}') or array_contains(usual, p))"
     occurrences = (
         found.groupBy("doc_id", "item_id", "shift")
-        .agg(F.collect_set(F.struct("at", "dense")).alias("found"), typed.alias("slots"))
-        .where("size(slots) = size(array_distinct(slots.ours)) and size(slots) = size(array_distinct(slots.theirs))")
-        .withColumn("verbatim", F.expr("forall(slots, p -> p.ours = p.theirs)"))
+        .agg(F.collect_list(F.struct("at", "dense", "pairs")).alias("windows"))
+        .withColumn("slots", F.expr(slots))
+        .withColumn("kinds", F.expr(kinds))
+        .withColumn("usual", F.expr(usual))
+        .withColumn("found", F.expr(f"array_distinct(transform(filter(windows, w -> {own} or {fits}), w -> struct(w.at as at, w.dense as dense)))"))
+        .select("doc_id", "item_id", "found", F.expr("forall(slots, p -> p.ours = p.theirs)").alias("verbatim"))
     )
     share = F.col("n_found") / F.col("n_windows")
     return (

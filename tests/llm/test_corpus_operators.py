@@ -56,6 +56,16 @@ def test_reparameterised_benchmark_texts_are_found(spark):
     assert decontamination.without_leaks(table(spark, rows), benchmark).count() == len(rows) + len(ODD) - 2
 
 
+def test_one_odd_value_does_not_hide_a_benchmark_text(spark):
+    # An invented question; in the second copy two numbers become one, in the third one mention is edited.
+    question = "Anna has 3 apples and 5 pears and gives them all to her brother"
+    story = " ".join([*prose(5, 30), "and 40", *prose(6, 30), "and 40", *prose(7, 30)])
+    benchmark = spark.createDataFrame([(1, question), (2, story)], "item_id int, text string")
+    rows = [(1, question), (2, question.replace("3", "4").replace("5", "4")), (3, story.replace("40", "41", 1))]
+    found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()}
+    assert found == {(1, 1): True, (2, 1): False, (3, 2): False}
+
+
 def test_benchmark_texts_full_of_numbers_are_found(spark):
     # Invented questions.
     benchmark = spark.createDataFrame([(1, "What is 12 + 7 * 3?"), (2, "Add 5, 6, 7, 8, 9 and 10")], "item_id int, text string")
