@@ -18,6 +18,9 @@ from ledgerloom.plans.workspace import stored
 WINDOW_WORDS = 5
 MIN_SHARE = 0.8
 
+#: So many words of a benchmark text in a row are a leak too, however long the text is.
+RUN_WORDS = 13
+
 #: The template of a window with more placeholders says too little; its values are compared too.
 MAX_PLACEHOLDERS = 2
 
@@ -85,7 +88,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark texts found in documents: doc_id, item_id, n_windows, n_found, share, verbatim.
 
     A pair is returned when at least ``MIN_SHARE`` of the item's windows occur in the document,
-    or of those windows whose values may differ.  Windows at one distance between the two texts belong together; of these,
+    or of those windows whose values may differ, or when ``RUN_WORDS`` words in a row do.  Windows at one distance between the two texts belong together; of these,
     only windows whose values contradict the usual replacements are not counted.  ``verbatim``
     tells that all values are the item's own.  Items that repeat are found each on their own;
     documents of one id count as one.  Tables may have further columns.
@@ -110,6 +113,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Each pair of values with how often it occurs; of equally frequent ones, the unchanged value comes first.
     kinds = "transform(array_distinct(slots), p -> struct(p as pair, struct(size(filter(slots, q -> q = p)) as n, p.ours = p.theirs as own, p.theirs as theirs) as weight))"
     usual = "transform(filter(kinds, a -> not exists(kinds, b -> b.pair.ours = a.pair.ours and b.weight > a.weight)), a -> a.pair)"
+    run = RUN_WORDS - WINDOW_WORDS
     own = "forall(w.pairs, p -> p.ours = p.theirs)"
     fits = f"forall(w.pairs, p -> not startswith(p.ours, '{_MARK}') or array_contains(usual, p))"
     occurrences = (
@@ -119,15 +123,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .withColumn("kinds", F.expr(kinds))
         .withColumn("usual", F.expr(usual))
         .withColumn("found", F.expr(f"array_distinct(transform(filter(windows, w -> {own} or {fits}), w -> struct(w.at as at, w.dense as dense)))"))
-        .select("doc_id", "item_id", "found", F.expr("forall(slots, p -> p.ours = p.theirs)").alias("verbatim"))
+        .withColumn("ats", F.expr("array_sort(found.at)"))
+        .withColumn("has_run", F.expr(f"exists(sequence(0, size(ats)), i -> get(ats, i + {run}) = get(ats, i) + {run})"))
+        .select("doc_id", "item_id", "found", "has_run", F.expr("forall(slots, p -> p.ours = p.theirs)").alias("verbatim"))
     )
     share = F.col("n_found") / F.col("n_windows")
     return (
         occurrences.groupBy("doc_id", "item_id")
-        .agg(F.expr("array_distinct(flatten(collect_list(found)))").alias("found"), F.bool_and("verbatim").alias("verbatim"))
+        .agg(F.expr("array_distinct(flatten(collect_list(found)))").alias("found"), F.bool_and("verbatim").alias("verbatim"), F.bool_or("has_run").alias("has_run"))
         .withColumn("n_found", F.size("found"))
         .join(sizes, "item_id")
-        .where((share >= MIN_SHARE) | (F.expr("size(filter(found, f -> not f.dense)) / nullif(n_open, 0)") >= MIN_SHARE))
+        .where(F.col("has_run") | (share >= MIN_SHARE) | (F.expr("size(filter(found, f -> not f.dense)) / nullif(n_open, 0)") >= MIN_SHARE))
         .select("doc_id", "item_id", F.col("n_windows").cast("long"), F.col("n_found").cast("long"), share.alias("share"), "verbatim")
     )
 

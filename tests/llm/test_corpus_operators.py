@@ -52,8 +52,8 @@ def test_reparameterised_benchmark_texts_are_found(spark):
     rows = [(1, f"Once more: {question}."), (2, f"We ask this. {again}. Thanks"), (3, " ".join(prose(1, 60))), (4, mixed_up), (5, question[:40])]
     benchmark = spark.createDataFrame([(7, question, 1), (8, None, 1), (9, "", 2)], "item_id int, text string, doc_id int")
     found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()}
-    assert found == {(1, 7): True, (2, 7): False}
-    assert decontamination.without_leaks(table(spark, rows), benchmark).count() == len(rows) + len(ODD) - 2
+    assert found == {(1, 7): True, (2, 7): False, (4, 7): False}
+    assert decontamination.without_leaks(table(spark, rows), benchmark).count() == len(rows) + len(ODD) - 3
 
 
 def test_one_odd_value_does_not_hide_a_benchmark_text(spark):
@@ -66,6 +66,13 @@ def test_one_odd_value_does_not_hide_a_benchmark_text(spark):
     assert found == {(1, 1): True, (2, 1): False, (3, 2): False}
 
 
+def test_long_passages_of_a_benchmark_text_are_found(spark):
+    item = prose(21, 200)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    rows = [(1, " ".join([*prose(22, 40), *item[20:170], *prose(23, 40)])), (2, " ".join([*prose(24, 40), *item[20:32], *prose(25, 40)]))]
+    assert [r.doc_id for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()] == [1]
+
+
 def test_benchmark_texts_full_of_numbers_are_found(spark):
     # Invented questions.
     benchmark = spark.createDataFrame([(1, "What is 12 + 7 * 3?"), (2, "Add 5, 6, 7, 8, 9 and 10")], "item_id int, text string")
