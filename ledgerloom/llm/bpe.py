@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 _GAP = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 #: Texts handled at a time, and bytes of encoded words that a task remembers.
-_TEXTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 1024
 _REMEMBERED_BYTES = 64 << 20
 
 _NO_PAIR = np.iinfo(np.int32).max
@@ -42,30 +42,46 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
-class PairIndexCodec:
-    """Encodes and decodes with the vocabulary and merges of a byte-level BPE tokenizer file."""
+def _described(tokenizer_file: str) -> dict:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        described = json.load(file)
+    if described["model"]["type"] != "BPE" or described.get("normalizer") or described["pre_tokenizer"]["type"] != "ByteLevel":
+        raise ValueError(f"{tokenizer_file} describes no byte-level BPE tokenizer without a normalizer")
+    return described
+
+
+class Decoder:
+    """The bytes of each token of a byte-level BPE tokenizer file."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        described = _described(tokenizer_file)
+        byte_of = {char: byte for byte, char in enumerate(_byte_characters())}
+        self._bytes = {i: bytes(byte_of[char] for char in token) for token, i in described["model"]["vocab"].items()}
+        self._bytes |= {token["id"]: token["content"].encode() for token in described["added_tokens"]}
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ``ids``; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
+        table = self._bytes
+        return b"".join([table.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
+
+
+class Encoder:
+    """Encodes with the vocabulary and merges of a byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_file: str) -> None:
         from tokenizers import Tokenizer
 
-        with open(tokenizer_file, encoding="utf-8") as file:
-            described = json.load(file)
+        described = _described(tokenizer_file)
         model = described["model"]
-        if model["type"] != "BPE" or described.get("normalizer") or described["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError(f"{tokenizer_file} describes no byte-level BPE tokenizer without a normalizer")
         self._split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
         vocabulary: dict[str, int] = model["vocab"]
-        characters = _byte_characters()
-        self._symbols = np.array([vocabulary[char] for char in characters], np.int32)
+        self._symbols = np.array([vocabulary[char] for char in _byte_characters()], np.int32)
         self._load_merges([m.split(" ") if isinstance(m, str) else m for m in model["merges"]], vocabulary)
-        byte_of = {char: byte for byte, char in enumerate(characters)}
-        self._bytes = {i: bytes(byte_of[char] for char in token) for token, i in vocabulary.items()}
         self._special: dict[str, int] = {}
         for token in described["added_tokens"]:
             if token["single_word"] or token["lstrip"] or token["rstrip"] or token["normalized"]:
                 raise ValueError(f"added token {token['content']!r} takes its surroundings into account")
             self._special[token["content"]] = token["id"]
-            self._bytes[token["id"]] = token["content"].encode()
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_text = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
         # No token reaches across the start of a gap, so a text is cut there.
@@ -99,9 +115,9 @@ class PairIndexCodec:
         n = len(symbols)
         # Position n stands for "no neighbour"; it never forms a pair.
         symbols = np.append(symbols, -1).astype(np.int32)
-        after = np.where(np.append(first[1:], True), n, np.arange(1, n + 1))
-        before = np.append(np.where(first, n, np.arange(-1, n - 1)), n)
-        after = np.append(after, n)
+        after = np.where(np.append(first[1:], True), n, np.arange(1, n + 1)).astype(np.int32)
+        before = np.append(np.where(first, n, np.arange(-1, n - 1)), n).astype(np.int32)
+        after = np.append(after, np.int32(n))
         alive = np.ones(n, bool)
         merged_now = np.zeros(n + 1, bool)
         rank_at = self._pair_ranks(symbols, symbols[after])
@@ -124,7 +140,7 @@ class PairIndexCodec:
                 index[rank].append(positions[start:end])
             return new
 
-        active = file(np.arange(n))
+        active = file(np.arange(n, dtype=np.int32))
         heapq.heapify(active)
         while active:
             rank = heapq.heappop(active)
@@ -190,31 +206,33 @@ class PairIndexCodec:
             results.append(np.frombuffer(b"".join(data), "<i4"))
         return results
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``; bytes that are no UTF-8 become U+FFFD, unknown ids nothing."""
-        table = self._bytes
-        return b"".join([table.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
-
 
-def encoded(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encoded(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", back: str | None = None) -> DataFrame:
     """``docs`` with the token ids of column ``text`` in a new column ``ids``, an array of int.
 
-    A null text has the ids of an empty one, none.  A column named ``ids`` is replaced.  Texts
+    With ``back``, a column of that name holds the text decoded from the ids, as a check.
+
+    A null text has the ids of an empty one, none.  Columns named ``ids`` or ``back`` are replaced.  Texts
     of any length are encoded whole; rows keep their order and partition.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PairIndexCodec(tokenizer_file)
+        encoder = Encoder(tokenizer_file)
+        decoder = Decoder(tokenizer_file) if back else None
         for whole in batches:
             for start in range(0, len(whole), _TEXTS_AT_ONCE):
                 batch = whole.slice(start, _TEXTS_AT_ONCE)
-                found = codec.encode([one or "" for one in batch.column(text).to_pylist()])
+                found = encoder.encode([one or "" for one in batch.column(text).to_pylist()])
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
+                new = {ids: column}
+                if back:
+                    new[back] = pa.array(map(decoder.decode, found), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.columns, *new.values()], names=[*batch.schema.names, *new])
 
-    kept = docs.drop(ids)
-    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    kept = docs.drop(ids, *([back] if back else []))
+    fields = [T.StructField(ids, T.ArrayType(T.IntegerType()))] + ([T.StructField(back, T.StringType())] if back else [])
+    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, *fields]))
 
 
 def decoded(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -224,10 +242,10 @@ def decoded(tokens: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PairIndexCodec(tokenizer_file)
+        decoder = Decoder(tokenizer_file)
         for batch in batches:
             column = batch.column(ids)
-            texts = [codec.decode(one.values.to_numpy()) if one.is_valid else "" for one in column]
+            texts = [decoder.decode(one.values.to_numpy()) if one.is_valid else "" for one in column]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
 
     kept = tokens.drop(text)
@@ -238,8 +256,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of ids and text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    tokens = encoded(docs, tokenizer_file).drop("text")
-    return decoded(tokens, tokenizer_file).select(
+    return encoded(docs, tokenizer_file, back="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ from ledgerloom.plans.workspace import fresh_folder
 SHARD_IDS = 1 << 20
 
 #: Texts encoded by one task, in bytes.  A task encodes each distinct word once, so large tasks save work.
-TASK_BYTES = 128 << 20
+TASK_BYTES = 80 << 20
 
 #: The id that ends a document.
 END_ID = 0
@@ -133,7 +133,8 @@ class TextEncoder:
 
     #: What the tokenizer's split pattern takes for white space.
     _GAP = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    _MAX_PIECES = 1_500_000
+    #: Pieces remembered, each some 170 bytes.  Beyond them only those met more than once stay.
+    _MAX_PIECES = 600_000
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -146,17 +147,41 @@ class TextEncoder:
         self._piece = re.compile(f"[{self._GAP}]*[^{self._GAP}]+|[{self._GAP}]+")
         self._plain: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}
+        self._again: tuple[set[str], set[str]] = set(), set()
+        self._newline = self._bytes(["\n"])[0]
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
+        results = []
+        for start in range(0, len(texts), 20):  # the tokenizer's own results are large
+            encoded = self._tokenizer.encode_batch_fast(texts[start : start + 20], add_special_tokens=False)
+            results += [np.array(one.ids, self.dtype).tobytes() for one in encoded]
+        return results
 
-    def _learn(self, known: dict[str, bytes], pieces: Iterable[str], before: str) -> None:
-        new = set(pieces).difference(known)
+    def _lines(self, lines: list[str]) -> list[bytes]:
+        """The ids of each line; long texts of many lines cost the tokenizer less than many short texts."""
+        joined = ["\n".join([*lines[start : start + 200], ""]) for start in range(0, len(lines), 200)]
+        ids = b"".join(self._bytes(joined))
+        ends = np.flatnonzero(np.frombuffer(ids, self.dtype) == np.frombuffer(self._newline, self.dtype)) * self.dtype.itemsize
+        starts = [0, *(ends[:-1] + self.dtype.itemsize).tolist()]
+        return [ids[start:end] for start, end in zip(starts, ends.tolist())]
+
+    def _forget(self) -> None:
+        """Keep the pieces met more than once, or none if those are too many."""
+        few = sum(map(len, self._again)) <= self._MAX_PIECES // 2
+        self._plain, self._spaced = ({p: known[p] for p in again} if few else {} for known, again in zip((self._plain, self._spaced), self._again))
+        self._again = set(), set()
+
+    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
+        new = pieces.difference(known)
+        self._again[known is self._spaced].update(pieces.difference(new))
         # A last comma or full stop after a letter is a token of its own.
         ended = {piece for piece in new if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalpha()}
         whole = list((new - ended) | {piece[:-1] for piece in ended if piece[:-1] not in known})
-        known.update(zip(whole, self._bytes([before + piece for piece in whole]), strict=True))
+        # White space at an end of a piece may join the line break; such pieces are rare.
+        single = [piece for piece in whole if not piece or piece[0].isspace() or piece[-1].isspace()]
+        lines = list(set(whole).difference(single))
+        known.update(zip(single, self._bytes([before + piece for piece in single]), strict=True))
+        known.update(zip(lines, self._lines([before + piece for piece in lines]), strict=True))
         if ended:
             marks = dict(zip(".,", self._bytes([".", ","]), strict=True))
             known.update((piece, known[piece[:-1]] + marks[piece[-1]]) for piece in ended)
@@ -164,8 +189,7 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
         if len(self._plain) + len(self._spaced) > self._MAX_PIECES:
-            self._plain, self._spaced = {}, {}
-        newline = self._bytes(["\n"])[0]
+            self._forget()
         cut: list[tuple[bytes, list[list[str]]] | None] = []
         first, later = set(), set()
         for text in texts:
@@ -177,7 +201,7 @@ class TextEncoder:
                 first.update(pieces)
             else:
                 lines = [line.split(" ") for line in text.split("\n")]
-                cut.append((newline, lines))
+                cut.append((self._newline, lines))
                 for line in lines:
                     first.add(line[0])
                     later.update(line[1:])
@@ -226,8 +250,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             )
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
+            for start in range(0, len(batch), 250):
+                some = batch.slice(start, 250)
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist()), strict=True):
                     doc_ids.append(doc_id)
                     parts.append(ids + ending)

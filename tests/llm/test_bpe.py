@@ -21,15 +21,15 @@ def odd_texts() -> list[str]:
 def test_ids_and_texts_equal_the_library():
     from tokenizers import Tokenizer
 
-    library, codec, texts = Tokenizer.from_file(FILE), bpe.PairIndexCodec(FILE), odd_texts()
-    for text, ids in zip(texts, codec.encode(texts), strict=True):
+    library, decoder, texts = Tokenizer.from_file(FILE), bpe.Decoder(FILE), odd_texts()
+    for text, ids in zip(texts, bpe.Encoder(FILE).encode(texts), strict=True):
         expected = library.encode(text, add_special_tokens=False).ids
         assert ids.tolist() == expected, text
-        assert codec.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert decoder.decode(ids) == library.decode(expected, skip_special_tokens=False)
     draw = random.Random(2)
     for _ in range(500):  # most of these ids are no whole characters together
         ids = [draw.randrange(library.get_vocab_size()) for _ in range(draw.randrange(8))]
-        assert codec.decode(np.array(ids, np.int32)) == library.decode(ids, skip_special_tokens=False)
+        assert decoder.decode(np.array(ids, np.int32)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_round_trip_keeps_rows_and_columns(spark):
@@ -38,4 +38,6 @@ def test_round_trip_keeps_rows_and_columns(spark):
     back = bpe.decoded(bpe.encoded(docs, FILE), FILE)
     assert back.columns == ["doc_id", "text", "ids", "decoded"]
     assert sorted((r.doc_id or 0, r.decoded) for r in back.collect()) == sorted((i or 0, t or "") for i, t, _ in rows)
+    checked = bpe.encoded(docs, FILE, back="decoded").where("decoded = coalesce(text, '')")
+    assert checked.columns == back.columns and checked.count() == len(rows)
     assert bpe.decoded(bpe.encoded(docs.limit(0), FILE), FILE).count() == 0
