@@ -1,8 +1,9 @@
 """Exact money arithmetic on Spark columns.
 
 Amounts are stored as doubles rounded to cents, but every sum and mean is computed on
-whole cents held in a ``long``: integer addition is exact, associative (so the result
-does not depend on partitioning or summation order) and much cheaper than wide decimals.
+whole cents: integer addition is exact and associative, so the result does not depend on
+partitioning or summation order.  Usual amounts add up in a ``long``, much cheaper than wide
+decimals, which take over for very large ones.
 A cent count converts back to the nearest double with one IEEE division, which is
 correctly rounded, so ``cents_to_amount(cents(x)) == x`` for every cent-rounded double.
 """
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Wide enough for 18 integer digits and 10 fractional digits of a unit price.
 PRICE_DECIMAL = "decimal(28,10)"
+# Sums of cents beyond what a long holds.
+CENTS_DECIMAL = "decimal(38,0)"
 
 
 def revenue_from_price(unit_price: Column, quantity: Column) -> Column:
@@ -29,8 +32,33 @@ def revenue_from_price(unit_price: Column, quantity: Column) -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """Whole cents of a cent-rounded double amount, as a long (null stays null)."""
-    return F.rint(amount * F.lit(100.0)).cast("long")
+    """Whole cents of a cent-rounded double amount, as a long (null stays null).
+
+    Amounts beyond 40 quadrillion count as that much, which keeps their order; sums come
+    from ``sum_cents``.
+    """
+    scaled = amount * F.lit(100.0)
+    return F.rint(F.when(F.abs(scaled) > F.lit(4e18), F.signum(scaled) * F.lit(4e18)).otherwise(scaled)).cast("long")
+
+
+def exact_cents(amount: Column) -> Column:
+    """Whole cents as a wide decimal; null for a null amount and from 1e36 on."""
+    return F.rint(amount * F.lit(100.0)).try_cast(CENTS_DECIMAL)
+
+
+def sum_cents(amount: Column) -> Column:
+    """Aggregate: the exact sum of cents as a wide decimal, null without any amount.
+
+    Usual amounts are added as longs, which is fast; those from a billion on, and with them
+    any sum that a long could not hold, as decimals.  One amount of 1e36 or more, or a sum
+    beyond 38 digits, makes the result null.
+    """
+    usual = F.abs(amount) < F.lit(1e9)
+    small = F.sum(F.when(usual, F.rint(amount * F.lit(100.0)).cast("long"))).cast(CENTS_DECIMAL)
+    large = F.try_sum(F.when(~usual, exact_cents(amount)))
+    none_large = F.coalesce(F.max(F.abs(amount)) < F.lit(1e9), F.lit(True))
+    without_cents = F.max(F.abs(amount)) >= F.lit(1e36)
+    return F.when(none_large, small).when(~without_cents, F.coalesce(small, F.lit(0).cast(CENTS_DECIMAL)) + large).cast(CENTS_DECIMAL)
 
 
 def cents_to_amount(cent_count: Column) -> Column:
@@ -39,11 +67,13 @@ def cents_to_amount(cent_count: Column) -> Column:
 
 
 def half_up_div(numerator: Column, denominator: Column) -> Column:
-    """Integer quotient rounded half away from zero; null when the denominator is 0 or null."""
-    den = F.nullif(denominator.cast("long"), F.lit(0))
-    num = numerator.cast("long")
-    magnitude = F.call_function("div", F.abs(num) * 2 + den, den * 2)
-    return F.when(num < 0, -magnitude).otherwise(magnitude)
+    """Whole quotient rounded half away from zero, as a wide decimal; null when the denominator is 0 or null."""
+    num, den = numerator.cast(CENTS_DECIMAL), F.nullif(denominator.cast(CENTS_DECIMAL), F.lit(0).cast(CENTS_DECIMAL))
+    top, bottom = F.abs(num), F.abs(den)
+    exact = F.call_function("div", top * 2 + bottom, bottom * 2).cast(CENTS_DECIMAL)
+    # A quotient beyond 18 digits doesn't fit the whole-number division.
+    magnitude = F.when(top < bottom * F.lit(10**18).cast("decimal(19,0)"), exact).otherwise(F.round(top / bottom).cast(CENTS_DECIMAL))
+    return F.when((num < 0) != (den < 0), -magnitude).otherwise(magnitude)
 
 
 def sum_amount(sum_of_cents: Column) -> Column:

@@ -7,14 +7,12 @@ job at one core and one task's memory.  The operators here compute the same exac
 results -- row positions, running totals, previous and next values, equal-count tiles
 -- with bounded tasks:
 
-1. Rows get a total sort key: the group columns, then the order columns, each encoded
-   as a (null-rank, value) pair so that nulls sort where the caller asks.
-2. A small sample of keys, collected once, yields split points.  They are frozen into
-   the plan as literals, so every branch of the plan assigns a row to the same bucket,
-   however often it is recomputed.  Buckets are contiguous ranges of the sort key, so
-   a hot group simply spans many buckets.
-3. A window partitioned by (bucket, group) does the local work in tasks of bounded
-   size.
+1. The rows are stored once, so the source is read once, and counted.
+2. Spark's range partitioner deals them by a total sort key: the group columns, then the
+   order columns, each encoded as a (null-rank, value) pair so that nulls sort where the
+   caller asks.  A hot group simply spans many ranges.  The ranged copy is stored with each
+   row's bucket, so every later step, and any recomputation, sees the same assignment.
+3. A window partitioned by (bucket, group) does the local work in tasks of bounded size.
 4. A summary with one row per (bucket, group) -- at most the number of groups plus the
    number of buckets -- carries totals, first and last values across bucket borders.
    It is joined back on (bucket, group), the key the windowed side is already
@@ -22,11 +20,8 @@ results -- row positions, running totals, previous and next values, equal-count
 
 The number of buckets follows the row count and the session setting
 ``ledgerloom.ordering.rowsPerBucket`` (default two million rows per bucket).  Small
-inputs use one bucket and reduce to a plain window.  Up to
-``ledgerloom.ordering.maxLiteralBuckets`` buckets (default 512) the split points are
-literals in one expression; beyond that, Spark's range partitioner places the rows (a
-binary search per row, any number of buckets) and a reliable checkpoint fixes each
-row's bucket, so every branch of the plan reads the same assignment.
+inputs use one bucket and reduce to a plain window over the stored rows.  Callers select
+the columns that they need first, as all columns are stored.
 """
 
 from __future__ import annotations
@@ -39,15 +34,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators.checkpointing import ensure_checkpoint_dir
+from ledgerloom.plans.workspace import stored
 
 ROWS_PER_BUCKET_CONF = "ledgerloom.ordering.rowsPerBucket"
-LITERAL_BUCKETS_CONF = "ledgerloom.ordering.maxLiteralBuckets"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-DEFAULT_LITERAL_BUCKETS = 512
 MAX_BUCKETS = 1_000_000
-SAMPLE_PER_BUCKET = 64
-SAMPLE_SEED = 20240601
 
 _GK = "__ll_group"
 _K = "__ll_key"
@@ -81,9 +72,9 @@ def _key_fields(df: DataFrame, orders: Sequence[Order], prefix: str) -> list[Col
     for i, o in enumerate(orders):
         c = F.col(o.column)
         if o.descending:
-            if not isinstance(types[o.column], (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-                raise ValueError(f"descending order needs an integer column, got {o.column}")
-            c = -c.cast("long")
+            if not isinstance(types[o.column], T.NumericType):
+                raise ValueError(f"descending order needs a number column, got {o.column}")
+            c = -(c.cast("long") if isinstance(types[o.column], T.IntegralType) else c)
         null_rank = F.when(F.col(o.column).isNull(), F.lit(0 if o.nulls_go_first else 2)).otherwise(F.lit(1))
         fields.append(null_rank.alias(f"{prefix}n{i}"))
         fields.append(c.alias(f"{prefix}v{i}"))
@@ -100,61 +91,6 @@ def bucket_count_for(df: DataFrame, total: int) -> int:
     return max(1, min(MAX_BUCKETS, math.ceil(total / _rows_per_bucket(df))))
 
 
-def _sql_literal(value, data_type: T.DataType) -> str:
-    """``value`` of ``data_type`` as a Spark SQL literal that parses back exactly."""
-    if value is None:
-        return f"CAST(NULL AS {data_type.simpleString()})"
-    if isinstance(data_type, T.StringType):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if isinstance(data_type, T.LongType):
-        return f"{int(value)}L"
-    if isinstance(data_type, (T.IntegerType, T.ShortType, T.ByteType)):
-        return f"CAST({int(value)} AS {data_type.simpleString()})"
-    if isinstance(data_type, T.BooleanType):
-        return "true" if value else "false"
-    if isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
-        return f"CAST('{value!r}' AS {data_type.simpleString()})"
-    if isinstance(data_type, T.DateType):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(data_type, T.TimestampNTZType):
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(data_type, T.TimestampType):
-        return f"TIMESTAMP_MICROS({T.TimestampType().toInternal(value)}L)"
-    raise ValueError(f"no literal form for sort keys of type {data_type.simpleString()}")
-
-
-def _literal_key_sql(value, key_type: T.StructType) -> str:
-    parts = [f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(value, key_type.fields)]
-    return f"named_struct({', '.join(parts)})"
-
-
-def _tree_sql(key: str, splits: list[str], lo: int, hi: int) -> str:
-    """Balanced tree of comparisons choosing among buckets ``lo`` to ``hi``."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi + 1) // 2
-    return f"IF({key} < {splits[mid - 1]}, {_tree_sql(key, splits, lo, mid - 1)}, {_tree_sql(key, splits, mid, hi)})"
-
-
-def _bucket_sql(key: str, splits: list[str], coarse: str, group_size: int) -> tuple[str, str]:
-    """Expressions for the coarse range of ``key`` and for its bucket.
-
-    Bucket b holds the keys from split b - 1 (inclusive) to split b (exclusive).  Every
-    ``group_size``-th split defines a coarse range; a CASE on the coarse range then
-    compares with that range's own splits only.  Each row costs about log2(buckets)
-    comparisons, and each CASE branch compiles to its own small method.
-    """
-    n = len(splits) + 1
-    starts = list(range(0, n, group_size))
-    coarse_splits = [splits[s - 1] for s in starts[1:]]
-    coarse_sql = _tree_sql(key, coarse_splits, 0, len(coarse_splits))
-    branches = [
-        f"WHEN {i} THEN {_tree_sql(key, splits, start, min(start + group_size, n) - 1)}"
-        for i, start in enumerate(starts)
-    ]
-    return coarse_sql, f"CASE {coarse} {' '.join(branches)} END"
-
-
 def prepare_buckets(
     df: DataFrame,
     orders: Sequence[Order],
@@ -162,53 +98,23 @@ def prepare_buckets(
     n_buckets: int | None = None,
     total: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Add the group key, the total sort key and the bucket index; return the bucket count."""
-    gk = F.struct(*[F.col(g) for g in group]) if group else F.struct(F.lit(0).alias("all"))
-    fields = _key_fields(df, [asc(g) for g in group], "g") + _key_fields(df, orders, "o")
-    d = df.withColumn(_GK, gk).withColumn(_K, F.struct(*fields))
+    """Add the group key, the total sort key and the bucket index; return the bucket count.
+
+    Without ``total``, the number of rows, ``df`` is stored before anything else reads it,
+    unless one bucket is asked for; with it, ``df`` is taken to be stored already.
+    """
+    if total is None and n_buckets != 1:
+        df = stored(df, "unordered-rows")
+        total = df.count()
     if n_buckets is None:
-        if total is None:
-            total = df.count()
         n_buckets = bucket_count_for(df, total)
-    if n_buckets <= 1:
-        return d.withColumn(_B, F.lit(0)), 1
-    if n_buckets > _literal_bucket_limit(df):
-        return _range_buckets(d, n_buckets), n_buckets
-    if total is None:
-        total = df.count()
-    fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(total, 1))
-    sample = sorted(r[0] for r in d.select(_K).sample(False, fraction, SAMPLE_SEED).collect())
-    splits = []
-    for i in range(1, n_buckets):
-        candidate = sample[(i * len(sample)) // n_buckets] if sample else None
-        if candidate is not None and (not splits or candidate != splits[-1]):
-            splits.append(candidate)
-    if not splits:
-        return d.withColumn(_B, F.lit(0)), 1
-    key_type = d.schema[_K].dataType
-    literals = [_literal_key_sql(s, key_type) for s in splits]
-    group_size = max(2, math.isqrt(len(literals) + 1))
-    coarse_sql, bucket_sql = _bucket_sql(_K, literals, "__ll_coarse", group_size)
-    d = d.withColumn("__ll_coarse", F.expr(coarse_sql))
-    return d.withColumn(_B, F.expr(bucket_sql).cast("int")).drop("__ll_coarse"), len(splits) + 1
-
-
-def _literal_bucket_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(LITERAL_BUCKETS_CONF, str(DEFAULT_LITERAL_BUCKETS))
-    return max(2, int(value))
-
-
-def _range_buckets(d: DataFrame, n_buckets: int) -> DataFrame:
-    """Bucket rows with Spark's range partitioner and fix the result in a checkpoint.
-
-    The partitioner samples the key and binary-searches its bounds for every row.  Its
-    sample is not repeatable across plan branches, so the bucketed rows are written to
-    the shared checkpoint folder once and every later step reads them back.
-    """
-    if ensure_checkpoint_dir(d.sparkSession) is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    ranged = d.repartitionByRange(n_buckets, F.col(_K)).withColumn(_B, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    key = F.struct(*_key_fields(df, [asc(g) for g in group], "g"), *_key_fields(df, orders, "o"))
+    if n_buckets > 1:
+        df = stored(df.repartitionByRange(n_buckets, key).withColumn(_B, F.spark_partition_id()), "ordered-rows")
+    else:
+        df = df.withColumn(_B, F.lit(0))
+    gk = F.struct(*[F.col(g) for g in group]) if group else F.struct(F.lit(0).alias("all"))
+    return df.withColumn(_GK, gk).withColumn(_K, key), n_buckets
 
 
 def _drop_internal(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -225,7 +131,7 @@ def running_totals(
 ) -> DataFrame:
     """Add, per output name, the exact cumulative sum of an integral value.
 
-    The sum covers the non-null values of this row and all earlier rows of its group
+    Values are whole numbers, as integers or decimals.  The sum covers the non-null values of this row and all earlier rows of its group
     in the given order; it is null while no non-null value has occurred.  Rows tied on
     every order column should be identical, or their relative order is arbitrary.
     """
@@ -234,7 +140,7 @@ def running_totals(
     w = Window.partitionBy(_B, _GK).orderBy(_K).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_cols = []
     for i, n in enumerate(names):
-        v = values[n].cast("long")
+        v = values[n]
         local_cols += [F.sum(v).over(w).alias(f"__ll_ls{i}"), F.count(v).over(w).alias(f"__ll_lc{i}")]
     local = d.select("*", *local_cols)
     temp = [f"__ll_{p}{i}" for i in range(len(names)) for p in ("ls", "lc", "os", "oc")]
@@ -248,7 +154,7 @@ def running_totals(
             agg
             for i, n in enumerate(names)
             for agg in (
-                F.sum(values[n].cast("long")).alias(f"__ll_ts{i}"),
+                F.sum(values[n]).alias(f"__ll_ts{i}"),
                 F.count(values[n]).alias(f"__ll_tc{i}"),
             )
         ]
@@ -362,6 +268,7 @@ def equal_count_tiles(
 ) -> DataFrame:
     """Add ``name``: the equal-count tile (1..n_tiles) of each row over the whole table."""
     if total is None:
+        df = stored(df, "unordered-rows")
         total = df.count()
     pos = "__ll_pos"
     ranked = row_positions(df, orders, pos, (), n_buckets, total)

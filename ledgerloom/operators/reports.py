@@ -14,19 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.money import cents, mean_amount, sum_amount
-
-REVENUE_CENTS = "__ll_rev_cents"
-
-
-def _rev_cents(revenue: str = "revenue") -> Column:
-    return cents(F.col(revenue))
-
+from ledgerloom.functions.money import mean_amount, sum_amount, sum_cents
 
 def money_aggregates(revenue: str = "revenue") -> list[Column]:
     """Exact cent sum and non-null count of revenue, for ``total`` and ``mean`` below."""
-    rc = _rev_cents(revenue)
-    return [F.sum(rc).alias("__ll_sum_c"), F.count(rc).alias("__ll_cnt_c")]
+    return [sum_cents(F.col(revenue)).alias("__ll_sum_c"), F.count(revenue).alias("__ll_cnt_c")]
 
 
 def total_revenue_col(name: str = "total_revenue") -> Column:
@@ -217,7 +209,7 @@ def pivot(
         values = sorted(found, key=lambda value: (value is None, value or ""))
     names = column_names(values, [rows])
     sums = [
-        sum_amount(F.sum(F.when(F.col(cols).eqNullSafe(F.lit(value)), _rev_cents()))).alias(name)
+        sum_amount(sum_cents(F.when(F.col(cols).eqNullSafe(F.lit(value)), F.col("revenue")))).alias(name)
         for value, name in zip(values, names, strict=True)
     ]
     out = tx.groupBy(rows).agg(*sums) if sums else tx.select(rows).distinct()
@@ -246,7 +238,7 @@ def drill_down(tx: DataFrame, region: str, columns: Sequence[str] = ("transactio
 
 def top_region(tx: DataFrame) -> DataFrame:
     """One row: the non-null region with the largest revenue sum (ties: smallest name)."""
-    sums = tx.where(F.col("region").isNotNull()).groupBy("region").agg(F.sum(_rev_cents()).alias("s"))
+    sums = tx.where(F.col("region").isNotNull()).groupBy("region").agg(sum_cents(F.col("revenue")).alias("s"))
     return sums.orderBy(F.desc_nulls_last("s"), F.asc("region")).limit(1).select("region")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.money import cents, cents_to_amount
+from ledgerloom.functions.money import cents_to_amount, sum_cents
 from ledgerloom.operators import ingest, storage
 from ledgerloom.sources.schemas import ENRICHED_COLUMNS, RAW_TXN_SCHEMA
 
@@ -87,7 +87,7 @@ def daily_revenue_stream(
     """Keep revenue (in cents) and row counts per (region, day of sale) current."""
     timed = enriched.where(F.col("event_time").isNotNull())
     agg = timed.groupBy("region", F.to_date("event_time").alias("day")).agg(
-        F.sum(cents(F.col("revenue"))).alias("revenue_cents"),
+        sum_cents(F.col("revenue")).alias("revenue_cents"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
     return _stateful(agg, output, checkpoint, available_now)
@@ -99,7 +99,7 @@ def customer_spend_stream(
     """Keep purchase count, spend and first and last purchase per customer current."""
     agg = enriched.groupBy("customer").agg(
         F.count(F.lit(1)).alias("frequency"),
-        F.sum(cents(F.col("revenue"))).alias("revenue_cents"),
+        sum_cents(F.col("revenue")).alias("revenue_cents"),
         F.min("event_time").alias("first_purchase"),
         F.max("event_time").alias("last_purchase"),
     )

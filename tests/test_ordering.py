@@ -27,7 +27,7 @@ def same_rows(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("n_buckets", [1, 2, 9, 40])
+@pytest.mark.parametrize("n_buckets", [None, 1, 2, 9, 40])
 def test_running_totals_match_window(tx, n_buckets):
     got = O.running_totals(tx, ORDER, {"run": F.col("rc"), "pos": F.lit(1)}, ["region"], n_buckets)
     w = Window.partitionBy("region").orderBy(*spark_order()).rowsBetween(Window.unboundedPreceding, 0)
@@ -89,7 +89,7 @@ def test_bucket_count_follows_session_setting(spark, tx):
         spark.conf.unset(O.ROWS_PER_BUCKET_CONF)
 
 
-def test_split_points_with_awkward_strings_and_times(spark):
+def test_awkward_strings_and_times(spark):
     import datetime as dt
 
     # Made-up keys: quotes, backslashes, control characters, Unicode forms and nulls.
@@ -103,25 +103,22 @@ def test_split_points_with_awkward_strings_and_times(spark):
     assert same_rows(got.select("name", "n", "pos"), expected.select("name", "n", "pos"))
 
 
-@pytest.fixture()
-def few_literal_buckets(spark):
-    spark.conf.set(O.LITERAL_BUCKETS_CONF, "4")
-    yield
-    spark.conf.unset(O.LITERAL_BUCKETS_CONF)
+def test_source_is_read_once(spark, tx, scratch):
+    """Rows of an input that counts its own readings: one per row, however many buckets."""
+    seen = spark.sparkContext.accumulator(0)
 
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
 
-@pytest.mark.parametrize("n_buckets", [9, 50])
-def test_range_partitioned_buckets_match_window(tx, few_literal_buckets, n_buckets):
-    got = O.running_totals(tx, ORDER, {"run": F.col("rc"), "pos": F.lit(1)}, ["region"], n_buckets)
-    w = Window.partitionBy("region").orderBy(*spark_order()).rowsBetween(Window.unboundedPreceding, 0)
-    expected = tx.withColumn("run", F.sum("rc").over(w)).withColumn("pos", F.count(F.lit(1)).over(w))
-    cols = ["id", "region", "rc", "run", "pos"]
-    assert same_rows(got.select(cols), expected.select(cols))
-    tiles = O.equal_count_tiles(tx, ORDER, 4, "q", n_buckets)
-    ntile = tx.withColumn("q", F.ntile(4).over(Window.orderBy(*spark_order())))
-    assert same_rows(tiles.select("id", "rc", "q"), ntile.select("id", "rc", "q"))
-    order = [O.asc("event_time"), O.asc("transaction_id"), O.asc("id")]
-    prev = O.neighbour_values(tx, order, "revenue", "prev", None, ["customer"], n_buckets)
-    wl = Window.partitionBy("customer").orderBy(F.asc_nulls_first("event_time"), F.asc_nulls_first("transaction_id"), "id")
-    lagged = tx.withColumn("prev", F.lag("revenue").over(wl))
-    assert same_rows(prev.select("id", "customer", "prev"), lagged.select("id", "customer", "prev"))
+    counted = tx.select("id", "transaction_id", "region", "rc").coalesce(2)
+    spark.conf.set(O.ROWS_PER_BUCKET_CONF, "5000")
+    try:
+        source = counted.mapInArrow(counting, counted.schema)
+        result = O.equal_count_tiles(source, ORDER, 4, "q")
+        assert result.count() == tx.count() and seen.value == tx.count()
+        O.running_totals(source, ORDER, {"run": F.col("rc")}, ["region"]).count()
+        assert seen.value == 2 * tx.count()
+    finally:
+        spark.conf.unset(O.ROWS_PER_BUCKET_CONF)
