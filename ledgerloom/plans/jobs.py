@@ -1,8 +1,9 @@
 """The toolkit's end-to-end jobs: ingest, features, segments, anomalies, publishing.
 
 Each job reads its inputs, runs the operators and stores its datasets under a root
-folder, replacing them on rerun.  Stored tables are returned as read back, so callers
-see exactly what a consumer of the stored data sees.
+folder.  A rerun publishes new versions (``ledgerloom.operators.versions``), so results read
+from earlier ones stay valid.  Stored tables are returned as read back, so callers see
+exactly what a consumer of the stored data sees.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.operators import anomalies, features, ingest, rfm, segments, storage
+from ledgerloom.operators import anomalies, features, ingest, rfm, segments, storage, versions
 from ledgerloom.operators.feed import accepted_records
 from ledgerloom.operators.joins import join_small
 from ledgerloom.operators.rfm import RFM_SCORE_COLUMNS
@@ -50,15 +51,15 @@ def transactions_path(root: str) -> str:
 def ingest_transactions(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Validate and enrich raw records; store the enriched table and the quarantine.
 
-    Both datasets are replaced on rerun.  Returns the enriched table as stored.
+    Returns the enriched table as stored.
     """
-    storage.write_parquet(ingest.enrich(raw), f"{transactions_path(root)}/base")
-    storage.write_parquet(ingest.quarantine(raw), f"{root}/quarantine")
-    return storage.read_parquet(spark, f"{transactions_path(root)}/base", ENRICHED_SCHEMA)
+    path = versions.publish(ingest.enrich(raw), f"{transactions_path(root)}/base")
+    versions.publish(ingest.quarantine(raw), f"{root}/quarantine")
+    return storage.read_parquet(spark, path, ENRICHED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine").select(*ingest.QUARANTINE_COLUMNS)
+    return spark.read.parquet(versions.current(spark, f"{root}/quarantine")).select(*ingest.QUARANTINE_COLUMNS)
 
 
 def append_feed_files(spark: SparkSession, lines: DataFrame, root: str) -> str | None:
@@ -94,7 +95,7 @@ def append_feed_files(spark: SparkSession, lines: DataFrame, root: str) -> str |
 def read_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The stored enriched table: ingested rows plus committed feed appends."""
     table = transactions_path(root)
-    base = storage.read_parquet(spark, f"{table}/base", ENRICHED_SCHEMA).withColumn(
+    base = storage.read_parquet(spark, versions.current(spark, f"{table}/base"), ENRICHED_SCHEMA).withColumn(
         "source_file", F.lit(None).cast("string")
     )
     ledger = _read_if_exists(spark, f"{table}/_appended_files", "file_name string, batch string")
@@ -112,6 +113,63 @@ def _read_if_exists(spark: SparkSession, path: str, schema: str | T.StructType)
     return spark.read.schema(schema).parquet(path)
 
 
+# ---------------------------------------------------------------- one record per transaction
+
+CURRENT_COLUMNS = [
+    "transaction_id", "id", "customer", "region", "category", "unit_price", "quantity", "payment_method", "revenue", "event_time", "source_file",
+]
+_DECIDING = ["ingest_time", "line_no"]
+
+
+def merge_transactions(spark: SparkSession, tx: DataFrame, root: str) -> None:
+    """Merge delivered records into the stored table of current transactions."""
+    delivered = tx.withColumns({"source_file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")})
+    _merge(spark, delivered, None, root)
+
+
+def merge_feed_files(spark: SparkSession, lines: DataFrame, root: str) -> bool:
+    """Merge the accepted records of upload files into the stored table; False if none is new.
+
+    A file counts once: its name is stored with the version that holds its records.
+    """
+    files = lines.select("file_name").distinct()
+    stored = versions.current_or_none(spark, f"{root}/current_transactions")
+    if stored is not None:
+        files = files.join(spark.read.parquet(f"{stored}/files"), "file_name", "left_anti")
+    if files.isEmpty():
+        return False
+    records = ingest.with_revenue(accepted_records(lines.join(files, "file_name", "left_semi")))
+    uploads = records.withColumnRenamed("file_name", "source_file").withColumn("ingest_time", F.lit(None).cast("timestamp"))
+    _merge(spark, uploads, files, root)
+    return True
+
+
+def _merge(spark: SparkSession, records: DataFrame, files: DataFrame | None, root: str) -> None:
+    """Publish a version in which every transaction has its deciding record, stored or new.
+
+    Uploads outrank deliveries.  Among uploads the largest id decides, then the last file name
+    and line; among deliveries the latest arrival, then the largest id.  The choice depends on
+    the records alone, so their order and repeats don't matter.  The record counts whole.
+    """
+    table = f"{root}/current_transactions"
+    stored, run = versions.current_or_none(spark, table), versions.new_run(table)
+    candidates = records.where("transaction_id is not null").select(*CURRENT_COLUMNS, *_DECIDING)
+    if stored is not None:
+        candidates = candidates.unionByName(spark.read.parquet(f"{stored}/rows"))
+    rank = F.struct(F.col("source_file").isNotNull(), "ingest_time", "id", "source_file", "line_no")
+    payload = F.struct(*CURRENT_COLUMNS[1:], *_DECIDING)
+    chosen = candidates.groupBy("transaction_id").agg(F.max_by(payload, rank).alias("record")).select("transaction_id", "record.*")
+    known = spark.read.parquet(f"{stored}/files") if stored is not None else spark.createDataFrame([], "file_name string")
+    storage.write_parquet(chosen, f"{run}/rows")
+    storage.write_parquet(known if files is None else known.unionByName(files), f"{run}/files")
+    versions.make_current(spark, run)
+
+
+def read_current_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The stored table with one record per transaction."""
+    return spark.read.parquet(f"{versions.current(spark, f'{root}/current_transactions')}/rows").select(*CURRENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- features
 
 def features_path(root: str, layout: str) -> str:
@@ -131,10 +189,9 @@ def publish_features(spark: SparkSession, tx: DataFrame, root: str, verify: bool
     region-partitioned copy as read back, region values exactly as written.
     """
     built = features.transaction_features(tx)
-    storage.write_parquet(built, features_path(root, "flat"))
-    flat = storage.read_parquet(spark, features_path(root, "flat"), FEATURE_SCHEMA)
+    flat = storage.read_parquet(spark, versions.publish(built, features_path(root, "flat")), FEATURE_SCHEMA)
     for layout in ("region", "month"):
-        storage.write_parquet(flat, features_path(root, layout), FEATURE_LAYOUTS[layout])
+        versions.publish(flat, features_path(root, layout), FEATURE_LAYOUTS[layout])
     if verify:
         report = feature_roundtrip(spark, root, built)
         failed = [r["layout"] for r in report.collect() if not r["passed"]]
@@ -143,6 +200,11 @@ def publish_features(spark: SparkSession, tx: DataFrame, root: str, verify: bool
     return read_features(spark, root, "region")
 
 
+def publish_layout(spark: SparkSession, tx: DataFrame, root: str, layout: str) -> str:
+    """Build the feature table and store it in one layout only; the new version's folder."""
+    return versions.publish(features.transaction_features(tx), features_path(root, layout), FEATURE_LAYOUTS[layout])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
@@ -150,12 +212,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_features(spark: SparkSession, root: str, layout: str = "region") -> DataFrame:
     """A stored copy of the feature table under the declared schema, in column order."""
-    return storage.read_parquet(spark, features_path(root, layout), FEATURE_SCHEMA, FEATURE_COLUMNS, FEATURE_LAYOUTS[layout])
+    return storage.read_parquet(
+        spark, versions.current(spark, features_path(root, layout)), FEATURE_SCHEMA, FEATURE_COLUMNS, FEATURE_LAYOUTS[layout]
+    )
 
 
 def feature_roundtrip(spark: SparkSession, root: str, written: DataFrame) -> DataFrame:
     """Compare each stored feature copy with ``written``, the table as built from its source."""
-    copies = {layout: (features_path(root, layout), keys) for layout, keys in FEATURE_LAYOUTS.items()}
+    copies = {layout: (versions.current(spark, features_path(root, layout)), keys) for layout, keys in FEATURE_LAYOUTS.items()}
     return storage.roundtrip_report(spark, written, copies)
 
 
@@ -168,9 +232,8 @@ def customer_segments(tx: DataFrame, rules: Sequence[segments.Rule], as_of=None)
 
 
 def publish_segments(spark: SparkSession, tx: DataFrame, rules: Sequence[segments.Rule], root: str) -> DataFrame:
-    """Store the customer segment table (replaced on rerun) and return it as stored."""
-    path = f"{root}/segments"
-    storage.write_parquet(customer_segments(tx, rules), path)
+    """Store the customer segment table and return it as stored."""
+    path = versions.publish(customer_segments(tx, rules), f"{root}/segments")
     return spark.read.parquet(path).select(*SEGMENT_COLUMNS)
 
 
@@ -183,12 +246,12 @@ def publish_anomalies(spark: SparkSession, tx: DataFrame, root: str) -> DataFram
     """
     scored = anomalies.score_both(tx)
     flagged = scored.where(F.col("is_anomaly") | F.col("is_category_anomaly")).select(*ANOMALY_COLUMNS)
-    storage.write_parquet(flagged, f"{root}/anomalies")
+    versions.publish(flagged, f"{root}/anomalies")
     return scored.select(*ANOMALY_COLUMNS)
 
 
 def read_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/anomalies").select(*ANOMALY_COLUMNS)
+    return spark.read.parquet(versions.current(spark, f"{root}/anomalies")).select(*ANOMALY_COLUMNS)
 
 
 # ---------------------------------------------------------------- everything
@@ -204,7 +267,7 @@ def publish_all(spark: SparkSession, raw: DataFrame, rules: Sequence[segments.Ru
     publish_anomalies(spark, tx, root)
     counts = [
         ("features", read_features(spark, root, "flat").count()),
-        ("segments", spark.read.parquet(f"{root}/segments").count()),
+        ("segments", spark.read.parquet(versions.current(spark, f"{root}/segments")).count()),
         ("anomalies", read_anomalies(spark, root).count()),
     ]
     return spark.createDataFrame(counts, "dataset string, row_count bigint")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from ledgerloom.operators import storage
+from ledgerloom.operators import storage, versions
 from ledgerloom.operators.features import transaction_features
 from ledgerloom.plans import jobs
 from ledgerloom.plans.customers import load_rules
@@ -103,9 +103,7 @@ UNION ALL SELECT 'error', c, c, true FROM n
 
 
 def _region_copy(spark: SparkSession, data_dir: str) -> str:
-    root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
-    return jobs.features_path(root, "region")
+    return jobs.publish_layout(spark, load_tx(spark, data_dir), dataset_root(spark, data_dir), "region")
 
 
 def parquet_pruned_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,11 +122,9 @@ FROM tx WHERE region IN ('North', 'Überland')
 
 def parquet_compacted_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table by region with at most ceil(n / 1e6) files per folder."""
-    root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
-    feats = jobs.read_features(spark, root, "region")
-    path = f"{root}/features/region_compacted"
-    storage.compacted_write(feats, path, ["region"], 1_000_000)
+    path = versions.new_run(f"{dataset_root(spark, data_dir)}/features/region_compacted")
+    storage.compacted_write(transaction_features(load_tx(spark, data_dir)), path, ["region"], 1_000_000)
+    versions.make_current(spark, path)
     back = spark.read.schema(jobs.FEATURE_SCHEMA).parquet(path)
     return storage.folder_file_counts(back, ["region"])
 
@@ -142,7 +138,7 @@ def partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
     root = dataset_root(spark, data_dir)
-    jobs.publish_features(spark, load_tx(spark, data_dir), root, verify=False)
+    jobs.publish_layout(spark, load_tx(spark, data_dir), root, layout)
     return jobs.read_features(spark, root, layout)
 
 

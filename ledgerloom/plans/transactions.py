@@ -7,11 +7,15 @@ named after the input tables; the tests compare both.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators import feed, ingest, storage
+from ledgerloom.functions.money import cents_to_amount, sum_cents
+from ledgerloom.operators import feed, ingest, versions
 from ledgerloom.plans import jobs
-from ledgerloom.plans.workspace import dataset_root
+from ledgerloom.plans.workspace import dataset_root, fresh_folder
 from ledgerloom.sources import read_feed_lines, read_txn_raw, table_path
 from ledgerloom.sources.schemas import ENRICHED_COLUMNS
 
@@ -95,7 +99,7 @@ FROM (
 def feed_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed upload records, typed under the declared schema; rejected lines are stored in quarantine."""
     lines = load_feed(spark, data_dir)
-    storage.write_parquet(feed.rejected_lines(lines), f"{dataset_root(spark, data_dir)}/feed/quarantine")
+    versions.publish(feed.rejected_lines(lines), f"{dataset_root(spark, data_dir)}/feed/quarantine")
     return feed.accepted_records(lines)
 
 
@@ -103,9 +107,8 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload lines that fail parsing or validation, stored apart from accepted records."""
     root = dataset_root(spark, data_dir)
     lines = load_feed(spark, data_dir)
-    storage.write_parquet(feed.accepted_records(lines), f"{root}/feed/accepted")
-    storage.write_parquet(feed.rejected_lines(lines), f"{root}/feed/rejected")
-    return spark.read.parquet(f"{root}/feed/rejected").select("file_name", "line_no", "reason", "line")
+    versions.publish(feed.accepted_records(lines), f"{root}/feed/accepted")
+    return spark.read.parquet(versions.publish(feed.rejected_lines(lines), f"{root}/feed/rejected")).select("file_name", "line_no", "reason", "line")
 
 
 def feed_file_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +203,62 @@ FROM feed
 """)
 
 
+def feed_merge_into_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per transaction: uploads merged into the delivered records.
+
+    Uploads come in two steps, as they do from day to day; merging files again changes nothing.
+    """
+    root = fresh_folder(spark, "merged")
+    lines = load_feed(spark, data_dir)
+    jobs.merge_transactions(spark, load_tx(spark, data_dir), root)
+    jobs.merge_feed_files(spark, lines.where("crc32(cast(file_name AS binary)) % 2 = 0"), root)
+    jobs.merge_feed_files(spark, lines, root)
+    jobs.merge_feed_files(spark, lines, root)
+    return jobs.read_current_transactions(spark, root)
+
+
+FEED_MERGE_INTO_TRANSACTIONS_SQL = (
+    "WITH tx AS (" + ENRICHED_TRANSACTIONS_SQL + "), feed AS (" + FEED_TYPED_INGEST_SQL + """), records AS (
+  SELECT transaction_id, id, customer, region, category, unit_price, quantity, payment_method, revenue, event_time,
+         CAST(NULL AS VARCHAR) AS source_file, ingest_time, NULL AS line_no FROM tx
+  UNION ALL
+  SELECT transaction_id, id, customer, region, category, unit_price, quantity, payment_method,
+         CAST(round(CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(38, 10)) * quantity, 2) AS DOUBLE), event_time,
+         file_name, NULL, line_no FROM feed
+)
+SELECT * EXCLUDE (ingest_time, line_no) FROM records WHERE transaction_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY source_file IS NOT NULL DESC, ingest_time DESC NULLS LAST,
+                           id DESC, source_file DESC, line_no DESC) = 1
+""")
+
+
+def published_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table published at two year starts and with all records: what each version holds.
+
+    All three are read back after the last was published.
+    """
+    table, tx = f"{fresh_folder(spark, 'versions')}/transactions", load_tx(spark, data_dir)
+    for end in (1704067200, 1735689600, None):  # the starts of 2024 and 2025, UTC
+        versions.publish(tx if end is None else tx.where(F.col("ingest_time") < F.timestamp_seconds(F.lit(end))), table)
+    current = versions.current(spark, table)
+    rows = [
+        spark.read.parquet(path).agg(
+            F.lit(number).alias("version"), F.lit(path == current).alias("is_current"), F.count(F.lit(1)).alias("row_count"),
+            cents_to_amount(sum_cents(F.col("revenue"))).alias("total_revenue"), F.max("ingest_time").alias("last_arrival"),
+        )
+        for number, path in enumerate(versions.published(spark, table), 1)
+    ]
+    return functools.reduce(DataFrame.unionByName, rows)
+
+
+PUBLISHED_TABLE_VERSIONS_SQL = with_tx("""
+SELECT version, version = 3 AS is_current, count(id) AS row_count,
+       CAST(sum(CAST(round(revenue * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_revenue, max(ingest_time) AS last_arrival
+FROM (VALUES (1, TIMESTAMPTZ '2024-01-01 00:00:00+00'), (2, TIMESTAMPTZ '2025-01-01 00:00:00+00'), (3, 'infinity'::TIMESTAMPTZ)) v(version, until)
+LEFT JOIN tx ON ingest_time < until GROUP BY version
+""")
+
+
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transaction records typed by the declared schema, as delivered."""
     return load_raw(spark, data_dir)

@@ -28,7 +28,7 @@ def work_root(spark: SparkSession) -> str:
 
 
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder for the datasets derived from ``data_dir`` (replaced on rerun)."""
+    """Stable folder for the datasets derived from ``data_dir``; reruns add versions."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/datasets/{digest}"
 

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerloom.operators import feed, features, storage
-from ledgerloom.plans import jobs
+from ledgerloom.operators import feed, features, reports, storage, versions, windows
+from ledgerloom.plans import jobs, transactions
 from ledgerloom.sources.schemas import FEED_LINE_SCHEMA
 from tests.rows import SAMPLE_SALES, raw_rows, tx_rows
 
@@ -47,7 +47,7 @@ def test_partition_values_survive_round_trip(spark, scratch):
 def test_pruned_read_touches_only_matching_folders(spark, scratch):
     rows = [(i, f"T{i}", "C", r, "Food", 1.0, 1, "2024-01-01 10:00:00", "cash") for i, r in enumerate(["North", "South", "North ", "Überland"])]
     jobs.publish_features(spark, tx_rows(spark, rows), scratch, verify=False)
-    df = storage.pruned_read(spark, jobs.features_path(scratch, "region"), "region", ["North", "Überland"], ["transaction_id", "month"], jobs.FEATURE_SCHEMA)
+    df = storage.pruned_read(spark, versions.current(spark, jobs.features_path(scratch, "region")), "region", ["North", "Überland"], ["transaction_id", "month"], jobs.FEATURE_SCHEMA)
     assert sorted(r.transaction_id for r in df.collect()) == ["T0", "T3"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
@@ -133,7 +133,7 @@ def test_round_trip_check_sees_missing_rows_in_every_copy(spark, scratch):
         jobs.publish_features(spark, tx, scratch)
         some = jobs.read_features(spark, scratch, layout).limit(4).collect()
         short = spark.createDataFrame(some, jobs.read_features(spark, scratch, layout).schema)
-        storage.write_parquet(short, jobs.features_path(scratch, layout), jobs.FEATURE_LAYOUTS[layout])
+        versions.publish(short, jobs.features_path(scratch, layout), jobs.FEATURE_LAYOUTS[layout])
         report = jobs.feature_roundtrip(spark, scratch, features.transaction_features(tx)).collect()
         assert {r.layout: r.passed for r in report} == {name: name != layout for name in jobs.FEATURE_LAYOUTS}
     jobs.publish_features(spark, tx, scratch)
@@ -169,3 +169,52 @@ def test_compaction_spreads_rows_that_agree_in_their_first_columns(spark, scratc
     storage.compacted_write(df, f"{scratch}/rows", ["region"], 300)
     files = spark.read.parquet(f"{scratch}/rows").groupBy("_metadata.file_path").count().collect()
     assert len(files) <= 4 and sum(r["count"] for r in files) == 1000 and max(r["count"] for r in files) <= 300
+
+
+def test_results_stay_readable_after_a_rerun(spark, small_dir):
+    first = transactions.transaction_ingest(spark, small_dir)
+    ids = sorted(r.id for r in first.select("id").collect())
+    transactions.quarantined_transactions(spark, small_dir)
+    assert sorted(r.id for r in first.select("id").collect()) == ids
+
+
+def test_only_complete_versions_are_read_and_earlier_ones_return(spark, scratch):
+    table = f"{scratch}/numbers"
+    assert versions.current_or_none(spark, table) is None
+    one = versions.publish(spark.range(1), table)
+    reader = spark.read.parquet(versions.current(spark, table))
+    two = versions.publish(spark.range(2), table)
+    spark.range(3).write.parquet(versions.new_run(table))  # a run that stopped before it was made current
+    assert (versions.current(spark, table), versions.published(spark, table)) == (two, [one, two])
+    assert reader.count() == 1
+    versions.make_current(spark, one)
+    assert (versions.current(spark, table), versions.published(spark, table)) == (one, [one, two])
+
+
+def test_merging_again_or_in_another_order_changes_nothing(spark, scratch):
+    a, b = (f"uploads/store-00{n}/2024-01-01/batch-000000{n}.csv" for n in (1, 2))
+    known = SAMPLE_SALES[0][1]
+    files = {
+        a: _lines(spark, [(a, 1, HEADER), (a, 2, f"900,{known},CU1,North,Food,1.00,,2024-01-01 10:00:00,cash"), (a, 3, "901,,CU1,North,Food,1.00,1,,cash")]),
+        b: _lines(spark, [(b, 1, HEADER), (b, 2, f"900,{known},CU2,North,Food,2.00,1,2024-01-01 10:00:00,cash"), (b, 3, "7,NEW,CU3,,,,,,")]),
+    }
+    results = []
+    for place, order in enumerate([(a, b), (b, a, b)]):
+        root = f"{scratch}/{place}"
+        jobs.merge_transactions(spark, tx_rows(spark, SAMPLE_SALES), root)
+        merged = [jobs.merge_feed_files(spark, files[name], root) for name in order]
+        assert merged == [True, True, False][: len(order)]
+        jobs.merge_transactions(spark, tx_rows(spark, SAMPLE_SALES), root)
+        results.append({r.transaction_id: r for r in jobs.read_current_transactions(spark, root).collect()})
+    assert results[0] == results[1] and len(results[0]) == 11
+    assert (results[0][known].customer, results[0][known].source_file, results[0]["NEW"].revenue) == ("CU2", b, None)
+
+
+def test_one_enormous_amount_spoils_no_report(spark):
+    sales = [(i, f"T{i}", "C", "North", "Food", price, 1, "2024-01-01 10:00:00", "cash") for i, price in enumerate([1e17, 1e17, 0.1, 0.2])]
+    tx = tx_rows(spark, sales)
+    row = reports.revenue_by(tx, "region").first()
+    assert (row.total_revenue, row.avg_revenue, row.transaction_count) == (2e17, 5e16, 4)
+    assert [r.running_revenue for r in windows.running_revenue(tx).orderBy("id").collect()][-1] == 2e17
+    assert {r.transaction_id for r in windows.top_n_per_group(tx).collect()} == {"T0", "T1"}
+    assert windows.rank_in_group(tx, method="row_number").count() == 4
