@@ -90,6 +90,11 @@ def balancing_tilts(sizes: DataFrame, targets: DataFrame, max_rounds: int = 50)
     return tilts.select("source", "factor")
 
 
+def length_prior(text: Column) -> Column:
+    """A prior that favours long texts: 1, and half as much again for each tenfold length in characters."""
+    return 1 + F.floor(F.log10(F.coalesce(F.char_length(text), F.lit(0)) + F.lit(1.0))) / 2
+
+
 def _joined_by_source(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left`` with the columns of ``right`` for its source; null matches null."""
     extra = [F.col(f"r.{name}") for name in right.columns if name != "source"]
@@ -195,7 +200,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all documents by source: doc_id, size, source_size, target, taken."""
+    """The mix of all documents by source, long texts first: doc_id, size, source_size, target, taken."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    plan = plan_copies(docs.withColumn("row_id", F.xxhash64("doc_id", F.xxhash64("text"))))
+    plan = plan_copies(docs.withColumn("row_id", F.xxhash64("doc_id", F.xxhash64("text"))), length_prior(F.col("text")))
     return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

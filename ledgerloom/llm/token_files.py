@@ -26,7 +26,7 @@ from ledgerloom.plans.workspace import fresh_folder
 SHARD_IDS = 1 << 20
 
 #: Texts encoded by one task, in bytes.  A task encodes each distinct word once, so large tasks save work.
-TASK_BYTES = 80 << 20
+TASK_BYTES = 64 << 20
 
 #: The id that ends a document.
 END_ID = 0
@@ -134,7 +134,7 @@ class TextEncoder:
     #: What the tokenizer's split pattern takes for white space.
     _GAP = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     #: Pieces remembered, each some 170 bytes.  Beyond them only those met more than once stay.
-    _MAX_PIECES = 600_000
+    _MAX_PIECES = 450_000
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
