@@ -1,13 +1,14 @@
 """Dropping lines that repeat across documents, by ordered line hashes and keep bitmaps.
 
-Lines are reduced to 128-bit hashes, placed by range of (hash, document) and sorted by
-document and position, so a line that fills a third of the corpus is spread over as many
-tasks as its rows need.  What comes back is one small bitmap per affected document, never text.
+Lines are reduced to 128-bit hashes, placed by range and sorted by document and position.  One
+pass over that order numbers the documents of each line and finds its first occurrence.  A line
+is divided into parts by document, so that one that fills a third of the corpus is spread over
+many tasks.  What comes back is one small bitmap per affected document, never text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import SPACES, ascii_lower
@@ -16,6 +17,9 @@ from ledgerloom.plans.workspace import stored
 _DOCUMENT = ["doc_id", "text_hash"]
 _LINE = ["hash_a", "hash_b"]
 
+#: Parts that the occurrences of a line are divided into.
+PARTS = 256
+
 
 def _documents(docs: DataFrame) -> DataFrame:
     """Id and text (null as empty) of every row; a row's identity is its id and its text."""
@@ -43,19 +47,29 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 2, min_length: int = 1, k
         .where(F.char_length("key") >= max(min_length, 1))
         .select(F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"), *_DOCUMENT, "position")
     )
+    in_order = Window.partitionBy(*_LINE, "part").orderBy(*_DOCUMENT, "position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    document = F.struct(*_DOCUMENT)
+    last = F.lead("position").over(in_order).isNull()
     placed = stored(
-        stored(lines, "line-hashes")
-        .repartitionByRange(*_LINE, *_DOCUMENT)
-        .sortWithinPartitions(*_LINE, *_DOCUMENT, "position"),
+        stored(lines.withColumn("part", F.pmod(F.xxhash64(*_DOCUMENT), F.lit(PARTS)).cast("int")), "line-hashes")
+        .repartitionByRange(*_LINE, "part")
+        .withColumn("new_document", (~document.eqNullSafe(F.lag(document).over(in_order))).cast("int"))
+        .select(
+            *_LINE, "part", *_DOCUMENT, "position",
+            F.when(last, F.sum("new_document").over(so_far)).alias("documents"),
+            F.when(last, F.first(F.struct(*_DOCUMENT, "position")).over(so_far)).alias("first"),
+        ),
         "line-order",
     )
-    firsts = placed.groupBy(*_LINE, *_DOCUMENT).agg(F.min("position").alias("position"))
+    # The last row of each part tells its documents and first occurrence; a line has at most PARTS of them.
+    whole_line = Window.partitionBy(*_LINE)
     repeated = (
-        firsts.groupBy(*_LINE)
-        .agg(F.count("*").alias("documents"), F.min(F.struct(*_DOCUMENT, "position")).alias("first"))
+        placed.where("documents is not null")
+        .select(*_LINE, "part", F.sum("documents").over(whole_line).alias("documents"), F.min("first").over(whole_line).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
-    losses = placed.join(repeated, _LINE)
+    losses = placed.drop("documents", "first").join(repeated, [*_LINE, "part"])
     if keep_first:
         losses = losses.where(~F.struct(*_DOCUMENT, "position").eqNullSafe(F.col("first")))
     lost_bits = F.bit_or(F.expr("shiftleft(1L, position % 64)"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -266,8 +267,13 @@ def test_language_model_probabilities_add_up_to_one(spark):
     assert language_model.score(docs.limit(0), language_model.train(docs.limit(0))).count() == 0
 
 
-def test_kept_text_digest_of_the_named_query(spark, small_dir):
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    for r in line_dedup.frequent_lines_removed(spark, small_dir).collect():
-        if not r.n_dropped:
-            assert r.kept_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+def test_frequent_lines_equal_a_plain_count(spark, small_dir):
+    texts = {r.doc_id: (r.text or "").split("\n") for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    keys = {i: [line.strip(" \t\n\x0b\x0c\r").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for line in lines] for i, lines in texts.items()}
+    documents = Counter(key for own in keys.values() for key in set(own) if key)
+    expected = {}
+    for i, lines in texts.items():
+        kept = [line for line, key in zip(lines, keys[i]) if documents[key] < 10]
+        expected[i] = (len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest())
+    result = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_sha256) for r in line_dedup.frequent_lines_removed(spark, small_dir).collect()}
+    assert result == expected and any(dropped for _, dropped, _ in expected.values())
