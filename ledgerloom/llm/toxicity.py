@@ -20,11 +20,9 @@ from ledgerloom.llm.common import GAP, SPACES, ascii_lower, text_crc_fold, words
 from ledgerloom.plans.workspace import stored
 
 #: A classifier is fitted on about so many labelled documents at most, drawn by a hash of their id.
+#: This also bounds the models, which hold words of these documents only.
 MAX_TRAINING_DOCUMENTS = 200_000
 
-#: Each model keeps so many expressions at most: those that tell the classes apart best.
-MAX_EXPRESSIONS = 100_000
-
 #: Letters of the stems that unknown words back off to.
 STEM_LETTERS = 4
 
@@ -92,12 +90,7 @@ def _likelihood_ratios(units: DataFrame, totals: tuple[int, int]) -> dict[bytes,
         return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (both * F.lit(share)))).otherwise(0.0)
 
     statistic = 2 * (information("toxic", totals[1] / documents) + information("ordinary", totals[0] / documents))
-    kept = (
-        counts.withColumn("statistic", statistic)
-        .where(F.col("statistic") > 2 * math.log(max(stats[0], 2)))
-        .orderBy(F.desc("statistic"), "unit")
-        .limit(MAX_EXPRESSIONS)
-    )
+    kept = counts.where(statistic > 2 * math.log(max(stats[0], 2)))
 
     def probability(count: int, row, side: int) -> float:
         shared = (row.toxic + row.ordinary) / documents
