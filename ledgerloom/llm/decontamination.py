@@ -21,8 +21,8 @@ MIN_SHARE = 0.8
 #: So many words of a benchmark text in a row are a leak too, however long the text is.
 RUN_WORDS = 13
 
-#: The template of a window with more placeholders says too little; its values are compared too.
-MAX_PLACEHOLDERS = 2
+#: The template of a window with fewer than two plain words says too little; its values are compared too.
+MAX_PLACEHOLDERS = WINDOW_WORDS - 2
 
 #: Up to so many benchmark windows (some 50 MB) are sent to every task; more are shuffle-joined.
 MAX_BROADCAST_WINDOWS = 1_000_000
@@ -64,23 +64,30 @@ def _dense(position: str) -> str:
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """One row per template window of the column text: key, words, position, window (a hash).
+    """The template windows of the column text: key, words, position, window (a hash).
 
-    ``words`` are the typed words of the whole text.  The hash of a window with more than
-    ``MAX_PLACEHOLDERS`` placeholders includes their values.  A text of fewer than five words is
-    one window, and so is a text without any.
+    ``words`` are the typed words of the whole text.  Every window has a row for its words as they
+    are, and one with placeholders has a second for its template, unless it has more than
+    ``MAX_PLACEHOLDERS``.  A text of fewer than five words is one window, and so is a text
+    without any.
     """
-    start = f"greatest(size(template) - {WINDOW_WORDS}, 0)"
-    parts = ", ".join(f"get(template, i + {k})" for k in range(WINDOW_WORDS))
+    places = f"sequence(0, greatest(size(words) - {WINDOW_WORDS}, 0))"
     # Without its type: a first word looks like a name when the text stands inside a sentence.
-    values = ", ".join(f"if(startswith(get(words, i + {k}), '{_MARK}'), substring(get(words, i + {k}), 3), get(words, i + {k}))" for k in range(WINDOW_WORDS))
-    window = f"if(marked and {_dense('i')}, xxhash64(1, {values}), xxhash64({parts}))"
-    template = F.when(F.col("marked"), F.split(F.regexp_replace("typed", rf"({_MARK}.)[^\x20\x09-\x0D]*", "$1"), GAP))
+    values = ", ".join(f"get(plain, i + {k})" for k in range(WINDOW_WORDS))
+    parts = ", ".join(f"get(template, i + {k})" for k in range(WINDOW_WORDS))
+    as_is = f"transform({places}, i -> struct(i as position, xxhash64({values}) as window))"
+    typed = f"exists(slice(words, i + 1, {WINDOW_WORDS}), w -> startswith(w, '{_MARK}')) and not {_dense('i')}"
+    templates = f"transform(filter({places}, i -> {typed}), i -> struct(i as position, xxhash64({parts}) as window))"
+
+    def without(pattern: str, kept: str) -> Column:
+        return F.when(F.col("marked"), F.split(F.regexp_replace("typed", pattern, kept), GAP)).otherwise(F.col("words"))
+
     return (
         texts.select(F.col(key).alias(key), _typed_text(F.col("text")).alias("typed"))
         .select(key, "typed", F.contains("typed", F.lit(_MARK)).alias("marked"), F.split("typed", GAP).alias("words"))
-        .select(key, "marked", "words", template.otherwise(F.col("words")).alias("template"))
-        .select(key, "words", F.posexplode(F.expr(f"transform(sequence(0, {start}), i -> {window})")).alias("position", "window"))
+        .select(key, "marked", "words", without(rf"({_MARK}.)[^\x20\x09-\x0D]*", "$1").alias("template"), without(f"{_MARK}.", "").alias("plain"))
+        .select(key, "words", F.explode(F.expr(f"if(marked, concat({as_is}, {templates}), {as_is})")).alias("w"))
+        .select(key, "words", "w.position", "w.window")
     )
 
 
@@ -118,7 +125,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     fits = f"forall(w.pairs, p -> not startswith(p.ours, '{_MARK}') or array_contains(usual, p))"
     occurrences = (
         found.groupBy("doc_id", "item_id", "shift")
-        .agg(F.collect_list(F.struct("at", "dense", "pairs")).alias("windows"))
+        .agg(F.collect_set(F.struct("at", "dense", "pairs")).alias("windows"))
         .withColumn("slots", F.expr(slots))
         .withColumn("kinds", F.expr(kinds))
         .withColumn("usual", F.expr(usual))

@@ -77,8 +77,9 @@ def test_long_passages_of_a_benchmark_text_are_found(spark):
 def test_benchmark_texts_full_of_numbers_are_found(spark):
     # Invented questions.
     benchmark = spark.createDataFrame([(1, "What is 12 + 7 * 3?"), (2, "Add 5, 6, 7, 8, 9 and 10")], "item_id int, text string")
-    rows = [(1, "We ask: What is 12 + 7 * 3? Nobody knows"), (2, "Please Add 5, 6, 7, 8, 9 and 10 now"), (3, "What is 1 + 2 * 4?")]
-    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()} == {(1, 1), (2, 2)}
+    rows = [(1, "We ask: What is 12 + 7 * 3? Nobody knows"), (2, "Please Add 5, 6, 7, 8, 9 and 10 now"), (3, "What is 15 + 8 * 4?"), (4, "Sizes are 1, 2 and 3, or 4, 5, 6, 7 and 8"), (5, "What is 15 to 8?")]
+    found = {(r.doc_id, r.item_id): r.verbatim for r in decontamination.benchmark_leaks(table(spark, rows), benchmark).collect()}
+    assert found == {(1, 1): True, (2, 2): True, (3, 1): False}
 
 
 @pytest.mark.parametrize("hub_rounds, block", [(near_duplicates.HUB_ROUNDS, near_duplicates.BLOCK), (0, 2)])
