@@ -261,6 +261,13 @@ def test_language_model_learns_which_rare_words_follow_each_other(spark):
     assert scores[1].score > scores[2].score + 200
 
 
+def test_language_model_weighs_contexts_by_all_training_texts(spark):
+    # One long text of invented words in random order: the words before say nothing about the next.
+    draw, words = random.Random(5), [f"{stem}{k}xx" for k in range(100) for stem in ("ab", "cd", "ef", "gh")]
+    docs = spark.createDataFrame([(1, " ".join(draw.choices(words, k=600_000)))], "doc_id bigint, text string")
+    assert min(word for _, word in language_model.train(docs).strengths) >= 1000
+
+
 def test_language_model_probabilities_add_up_to_one(spark):
     docs = table(spark, [(i, " ".join(prose(i % 7, 50))) for i in range(40)])
     model = language_model.train(docs)
