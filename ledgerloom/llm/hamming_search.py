@@ -61,6 +61,8 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     ``items`` and ``queries`` have id and code (64 bits as a long).  Equal distances are
     ordered by id.  Rows without id or code take no part; rows that repeat count once.  All
     items are indexed and the result is exact.  Fewer than ``k`` items are all returned.
+    Every table here grows with the items or queries, so joins sort and merge both sides
+    instead of gathering one of them on the driver.
     """
     items = items.select("id", "code").where("id is not null and code is not null").distinct()
     # Of equal codes only the k smallest ids can be among the nearest.
@@ -72,7 +74,7 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     sizes = keyed.groupBy("segment", "value").agg(F.ceil(F.count("*") / _MAX_ENTRY_CODES).alias("entries"))
     entry = F.pmod(F.xxhash64("id"), F.col("entries"))
     index = stored(
-        keyed.join(sizes, ["segment", "value"]).groupBy("segment", "value", entry.alias("entry"))
+        keyed.join(sizes.hint("merge"), ["segment", "value"]).groupBy("segment", "value", entry.alias("entry"))
         .agg(F.collect_list("id").alias("ids"), F.collect_list("code").alias("codes")),
         "search-index",
     )
@@ -107,24 +109,26 @@ def nearest_codes(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
             .where("change >= 0")
             .select("query", "segment", F.col("own").bitwiseXOR(F.col("change")).alias("value"))
         )
-        new = probes.join(index, ["segment", "value"]).select("query", "ids", "codes").mapInArrow(verified, "query bigint, id bigint, distance int")
-        pool = new if found is None else new.unionByName(found)
-        order = Window.partitionBy("query").orderBy("distance", "id")
-        best = stored(pool.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "search-found")
+        new = probes.join(index.hint("merge"), ["segment", "value"]).select("query", "ids", "codes").mapInArrow(verified, "query bigint, id bigint, distance int")
+        # A row without id keeps a query that has met fewer than k items.
+        pool = new.unionByName(waiting.select("query", F.lit(None).cast("bigint").alias("id"), F.lit(CODE_BITS + 1).alias("distance")))
+        pool = pool if found is None else pool.unionByName(found)
+        own = Window.partitionBy("query")
+        best = pool.distinct().withColumn("rank", F.row_number().over(own.orderBy("distance", "id"))).where(F.col("rank") <= k)
         # What no probe has met differs by more than the radius in every segment.
         sure = len(segments) * (radius + 1)
-        done = best.groupBy("query").agg(F.count("*").alias("results"), F.max("distance").alias("farthest")).where(
-            (F.col("results") >= min(k, total)) & (F.col("farthest") < sure)
-        ).select("query")
-        finished.append(best.join(done, "query", "left_semi"))
-        waiting = stored(waiting.join(done, "query", "left_anti"), "search-waiting")
-        found = best.join(done, "query", "left_anti").select("query", "id", "distance")
+        farthest = F.max(F.when(F.col("id").isNotNull(), F.col("distance"))).over(own)
+        done = (F.count("id").over(own) >= min(k, total)) & F.coalesce(farthest < sure, F.lit(False))
+        best = stored(best.withColumn("done", done), "search-found")
+        finished.append(best.where("done and id is not null").drop("done"))
+        waiting = best.where("not done").select("query").distinct()
+        found = best.where("not done and id is not null").select("query", "id", "distance")
         if waiting.isEmpty():
             break
     results = finished[0]
     for more in finished[1:]:
         results = results.unionByName(more)
-    return asked.join(results, "query").select("query_id", "id", "distance", "rank")
+    return asked.join(results.hint("merge"), "query").select("query_id", "id", "distance", "rank")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

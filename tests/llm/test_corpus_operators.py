@@ -182,6 +182,14 @@ def test_search_equals_brute_force(spark):
         assert [r.id for r in sorted(result, key=lambda r: r.rank) if r.query_id == query] == expected
 
 
+def test_search_gathers_no_table_on_the_driver(spark, capsys):
+    items = spark.range(300).selectExpr("id", "id * 7919 as code")
+    result = hamming_search.nearest_codes(items, items.where("id % 50 = 0"), k=3)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and result.count() == 18
+
+
 def test_licences_are_found_in_other_layouts(spark):
     mit = licenses.KNOWN_LICENSES[0][1]
     rows = [(1, "Copyright 2020 A. Person\n" + mit.upper().replace("\n", "  \n")), (2, "Text\nReleased under the MIT licence\nmore"), (3, "MIT License is nice")]
