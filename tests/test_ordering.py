@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents
 from ledgerloom.operators import ordering as O
+from ledgerloom.operators import rfm
 from ledgerloom.plans.transactions import load_tx
 
 
@@ -55,6 +56,26 @@ def test_tiles_match_ntile_and_sizes_differ_by_one(tx, n_buckets):
     assert max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize("rows,n_buckets", [(3, None), (3, 2), (500, None), (500, 7), (0, None)])
+def test_tiles_by_their_first_rows_match_ntile(tx, rows, n_buckets):
+    some = tx.select("id", "customer", "rc").dropDuplicates(["id"]).orderBy("id").limit(rows).cache()
+    order = [O.asc("rc", nulls_first=False), O.asc("customer"), O.asc("id")]
+    got = some.select("id", O.tile_by_starts(some, order, 4, some.count(), n_buckets).alias("q"))
+    expected = some.select("id", F.ntile(4).over(Window.orderBy(F.asc_nulls_last("rc"), F.asc_nulls_first("customer"), "id")).alias("q"))
+    assert same_rows(got, expected)
+
+
+def test_customers_never_meet_in_one_task(spark, tx, monkeypatch, capsys):
+    metrics = rfm.rfm_metrics(tx)
+    columns = ["customer", "R", "F", "M"]
+    whole = rfm.rfm_scores(metrics).select(columns)
+    monkeypatch.setattr(O, "KEYS_PER_RANGE", 10)
+    scored = rfm.rfm_scores(metrics).select(columns)
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "Exchange" not in plan and same_rows(scored, whole)
+
+
 @pytest.mark.parametrize("dense", [False, True])
 @pytest.mark.parametrize("n_buckets", [1, 6])
 def test_ranks_match_window(tx, dense, n_buckets):
