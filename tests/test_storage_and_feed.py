@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators import feed, features, reports, storage, versions, windows
 from ledgerloom.plans import jobs, transactions
+from ledgerloom.plans.workspace import stored
 from ledgerloom.sources.schemas import FEED_LINE_SCHEMA
 from tests.rows import SAMPLE_SALES, raw_rows, tx_rows
 
@@ -55,6 +56,18 @@ def test_pruned_read_touches_only_matching_folders(spark, scratch):
     assert "ReadSchema: struct<transaction_id:string,month:int>" in plan
 
 
+def test_compacted_write_shuffles_whole_rows_once(spark, scratch, monkeypatch):
+    # Made-up rows; they come in several stored files, and chunks start inside of them.
+    kept = []
+    monkeypatch.setattr(storage, "stored", lambda df, purpose: kept.append(purpose) or stored(df, purpose))
+    rows = spark.range(0, 1000, 1, 3).selectExpr("id", "if(id % 10 < 7, 'hot', if(id % 10 = 7, null, 'cold')) as region", "id % 2 as same")
+    storage.compacted_write(rows, f"{scratch}/table", ["region"], max_rows_per_file=100)
+    back = spark.read.parquet(f"{scratch}/table")
+    files = back.groupBy("region", F.input_file_name()).count().collect()
+    assert sorted((r.region or "", r["count"]) for r in files) == [("", 100), ("cold", 100), ("cold", 100), *[("hot", 100)] * 7]
+    assert back.select(rows.columns).exceptAll(rows).isEmpty() and kept.count("uncompacted-rows") == 1
+
+
 def test_compacted_write_bounds_files(spark, scratch):
     tx = tx_rows(spark, [(i, f"T{i}", "C", ["A", "B", "C"][i % 3] if i % 7 else "A", "Food", 1.0, 1, "2024-01-01 10:00:00", "cash") for i in range(200)])
     path = os.path.join(scratch, "compact")
