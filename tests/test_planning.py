@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import corrections, customer_history, demand
+from ledgerloom.operators import corrections, customer_history, demand, versions
 from ledgerloom.plans import planning
 from ledgerloom.plans.growth import load_conformed
 from ledgerloom.plans.transactions import load_tx
@@ -77,6 +78,8 @@ def test_summary_is_the_same_in_any_batches(spark, odd_dir, scratch):
     for part in (0, 1, 2, 1, 0):
         corrections.refresh_sales_summary(tx.where(F.pmod(F.xxhash64("id"), F.lit(3)) == part), f"{scratch}/parts")
     assert sorted(map(str, corrections.read_sales_summary(spark, f"{scratch}/parts").collect())) == at_once
+    # Every version stores its records once, beside the summary.
+    assert {name for run in versions.published(spark, f"{scratch}/parts") for name in os.listdir(run)} == {"changes", "summary"}
 
 
 def test_a_late_correction_restates_its_month(spark):
