@@ -223,6 +223,17 @@ def test_merging_again_or_in_another_order_changes_nothing(spark, scratch):
     assert (results[0][known].customer, results[0][known].source_file, results[0]["NEW"].revenue) == ("CU2", b, None)
 
 
+def test_merging_shuffles_new_records_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_BUCKET", 4)
+    sales = tx_rows(spark, SAMPLE_SALES)
+    jobs.merge_transactions(spark, sales, scratch)
+    stored = versions.current(spark, f"{scratch}/current_transactions")
+    delivered = sales.limit(2).withColumns({"source_file": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")})
+    chosen, buckets = jobs._deciding_records(spark, delivered.localCheckpoint(), stored)
+    assert (buckets, chosen.count()) == (3, len(SAMPLE_SALES))
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_one_enormous_amount_spoils_no_report(spark):
     sales = [(i, f"T{i}", "C", "North", "Food", price, 1, "2024-01-01 10:00:00", "cash") for i, price in enumerate([1e17, 1e17, 0.1, 0.2])]
     tx = tx_rows(spark, sales)
