@@ -13,6 +13,14 @@ from ledgerloom.plans.workspace import stored
 #: Starts tried for the division into clusters; the tightest result is kept.
 CLUSTER_STARTS = 5
 
+#: Sales, or days of customers, that one task reduces.
+ROWS_PER_TASK = 250_000
+
+
+def _dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` with equal ``keys`` in one partition, in more partitions the more rows it has."""
+    return df.repartition(max(1, -(-df.count() // ROWS_PER_TASK)), *keys)
+
 
 def feature_history(tx: DataFrame, days: int = 90) -> DataFrame:
     """Every customer's purchase features at each month start, and whether they bought in the ``days`` after.
@@ -22,17 +30,21 @@ def feature_history(tx: DataFrame, days: int = 90) -> DataFrame:
 
     Sales are reduced to one row per customer, category and day.  A day changes only the month
     starts within ``days`` of it; from there, running totals carry on to the customer's later ones.
+    These days are dealt by customer once, and every later step finds them together.
     """
+    sales = tx.where(F.col("customer").isNotNull() & F.col("event_time").isNotNull()).select(
+        "customer", "category", F.to_date("event_time").alias("day"), "revenue"
+    )
     daily = stored(
-        tx.where(F.col("customer").isNotNull() & F.col("event_time").isNotNull())
-        .groupBy("customer", "category", F.to_date("event_time").alias("day"))
+        _dealt(sales, "customer", "category", "day")
+        .groupBy("customer", "category", "day")
         .agg(F.count(F.lit(1)).alias("n"), sum_cents(F.col("revenue")).alias("cents")),
         "customer-days",
     )
     latest = F.broadcast(daily.agg(F.max("day").alias("latest")))
     first_of_category = F.min("day").over(Window.partitionBy("customer", "category")) == F.col("day")
     near = F.expr(f"explode(sequence(add_months(trunc(date_sub(day, {days}), 'MM'), 1), trunc(date_add(day, {days}), 'MM'), interval 1 month))")
-    touched = daily.withColumn("new_category", first_of_category & F.col("category").isNotNull()).select("*", near.alias("snapshot"))
+    touched = _dealt(daily, "customer").withColumn("new_category", first_of_category & F.col("category").isNotNull()).select("*", near.alias("snapshot"))
     before = F.col("day") < F.col("snapshot")
     new = F.add_months(F.trunc("day", "MM"), 1) == F.col("snapshot")
     changes = touched.groupBy("customer", "snapshot").agg(

@@ -62,6 +62,16 @@ def test_clusters_are_nearly_as_tight_as_the_best(spark, small_dir):
     assert spent == sorted(spent, reverse=True)
 
 
+def test_customer_history_is_dealt_by_customer_once(spark, small_dir, monkeypatch):
+    tx = load_tx(spark, small_dir).cache()
+    whole = sorted(map(str, customer_history.feature_history(tx).collect()))
+    monkeypatch.setattr(customer_history, "ROWS_PER_TASK", 100)
+    history = customer_history.feature_history(tx)
+    assert sorted(map(str, history.collect())) == whole
+    # No step gathers customers again, so each task has few of them however many there are.
+    assert history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+
+
 def test_no_sales_give_empty_results(spark, small_dir):
     none = load_tx(spark, small_dir).limit(0)
     for result in (
