@@ -283,6 +283,15 @@ def test_language_model_probabilities_add_up_to_one(spark):
     assert language_model.score(docs.limit(0), language_model.train(docs.limit(0))).count() == 0
 
 
+def test_language_model_deals_texts_once_and_keeps_broadcasts_small(spark):
+    docs = table(spark, [(i, " ".join(prose(i % 7, 50))) for i in range(40)])
+    model = language_model.train(docs)
+    scored = language_model.score(docs, model)
+    assert scored.count() == len(scored.collect()) == 46
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString()
+    assert sum(part.nbytes for part in vars(model).values() if isinstance(part, np.ndarray)) < 4 << 20
+
+
 def test_frequent_lines_equal_a_plain_count(spark, small_dir):
     texts = {r.doc_id: (r.text or "").split("\n") for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     keys = {i: [line.strip(" \t\n\x0b\x0c\r").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)) for line in lines] for i, lines in texts.items()}
