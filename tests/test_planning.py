@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import corrections, customer_history, demand, versions
+from ledgerloom.operators import corrections, customer_history, demand, segments, versions
 from ledgerloom.plans import planning
 from ledgerloom.plans.growth import load_conformed
 from ledgerloom.plans.transactions import load_tx
@@ -72,6 +72,25 @@ def test_customer_history_is_dealt_by_customer_once(spark, small_dir, monkeypatc
     assert history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
 
 
+def test_customers_of_a_segment_are_counted_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    rows = [(None if i % 50 == 0 else f"c{i % 97}", "North" if i % 3 else None, i / 4, "Loyal" if i % 97 < 60 else None) for i in range(1000)]
+    labelled = spark.createDataFrame(rows, "customer string, region string, revenue double, segment string")
+    expected = {}
+    for customer, region, revenue, segment in rows:
+        own = expected.setdefault((segment, region), [set(), 0, 0])
+        own[0].add(customer)
+        own[1] += 1
+        own[2] += round(revenue * 100)
+    monkeypatch.setattr(segments, "ROWS_PER_TASK", 50)
+    result = segments.segment_revenue_by_region(labelled)
+    assert {(r.segment, r.region): (r.customer_count, r.transaction_count, r.total_revenue) for r in result.collect()} == {
+        key: (len(customers), n, cents / 100) for key, (customers, n, cents) in expected.items()
+    }
+    # Customers are told apart only after they are dealt, in one task per 50 rows.
+    plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "20), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_no_sales_give_empty_results(spark, small_dir):
     none = load_tx(spark, small_dir).limit(0)
     for result in (
