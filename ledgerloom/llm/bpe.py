@@ -31,7 +31,7 @@ _REMEMBERED_BYTES = 64 << 20
 _NO_PAIR = np.iinfo(np.int32).max
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The character that stands for each byte in a byte-level vocabulary.
 
     Printable Latin-1 characters stand for themselves, the other bytes take those from
@@ -55,7 +55,7 @@ class Decoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         described = _described(tokenizer_file)
-        byte_of = {char: byte for byte, char in enumerate(_byte_characters())}
+        byte_of = {char: byte for byte, char in enumerate(byte_characters())}
         self._bytes = {i: bytes(byte_of[char] for char in token) for token, i in described["model"]["vocab"].items()}
         self._bytes |= {token["id"]: token["content"].encode() for token in described["added_tokens"]}
 
@@ -75,7 +75,7 @@ class Encoder:
         model = described["model"]
         self._split = Tokenizer.from_file(tokenizer_file).pre_tokenizer.pre_tokenize_str
         vocabulary: dict[str, int] = model["vocab"]
-        self._symbols = np.array([vocabulary[char] for char in _byte_characters()], np.int32)
+        self._symbols = np.array([vocabulary[char] for char in byte_characters()], np.int32)
         self._load_merges([m.split(" ") if isinstance(m, str) else m for m in model["merges"]], vocabulary)
         self._special: dict[str, int] = {}
         for token in described["added_tokens"]:

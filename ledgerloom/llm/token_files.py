@@ -8,10 +8,11 @@ store that Spark writes to can keep them.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.bpe import byte_characters
+from ledgerloom.llm.common import portions
 from ledgerloom.plans.workspace import fresh_folder
 
 #: A shard is closed once it has so many ids; a longer document makes a longer shard.
 SHARD_IDS = 1 << 20
 
-#: Texts encoded by one task, in bytes.  A task encodes each distinct word once, so large tasks save work.
+#: Texts encoded by one task, in bytes.  A task encodes each distinct piece once, so large tasks save work.
 TASK_BYTES = 64 << 20
 
 #: The id that ends a document.
@@ -124,17 +127,18 @@ class WaveletMatrix:
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, each distinct word once.
+    """Encodes texts with a byte-level BPE tokenizer file, each distinct piece of them once.
 
-    Such a tokenizer never joins characters across the start of a gap between words.  Texts
-    are therefore cut before each gap, the pieces are encoded by the tokenizer and kept, and
-    their ids are strung together.  Texts that contain a special token go to the tokenizer whole.
+    Such a tokenizer never joins characters across the start of a gap between words, nor a
+    letter with a mark after it.  Texts are therefore cut there, the distinct pieces are
+    encoded by the tokenizer, and their ids are strung together.  Texts that contain a special
+    token are one piece.
     """
 
-    #: What the tokenizer's split pattern takes for white space.
-    _GAP = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-    #: Pieces remembered, each some 170 bytes.  Beyond them only those met more than once stay.
-    _MAX_PIECES = 450_000
+    #: Text cut at a time, in characters, and pieces encoded at a time.
+    _CUT_CHARACTERS, _PIECES = 4 << 20, 1000
+    #: What the tokenizer's split pattern takes for white space beyond ASCII, each as the number its UTF-8 bytes make.
+    _WIDE_SPACES = [int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -142,80 +146,72 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._special = re.compile("|".join(re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
-        self._uneven = re.compile(f"[{self._GAP}][{self._GAP}]")
-        self._piece = re.compile(f"[{self._GAP}]*[^{self._GAP}]+|[{self._GAP}]+")
-        self._plain: dict[str, bytes] = {}
-        self._spaced: dict[str, bytes] = {}
-        self._again: tuple[set[str], set[str]] = set(), set()
-        self._newline = self._bytes(["\n"])[0]
-
-    def _bytes(self, texts: list[str]) -> list[bytes]:
-        results = []
-        for start in range(0, len(texts), 20):  # the tokenizer's own results are large
-            encoded = self._tokenizer.encode_batch_fast(texts[start : start + 20], add_special_tokens=False)
-            results += [np.array(one.ids, self.dtype).tobytes() for one in encoded]
-        return results
-
-    def _lines(self, lines: list[str]) -> list[bytes]:
-        """The ids of each line; long texts of many lines cost the tokenizer less than many short texts."""
-        joined = ["\n".join([*lines[start : start + 200], ""]) for start in range(0, len(lines), 200)]
-        ids = b"".join(self._bytes(joined))
-        ends = np.flatnonzero(np.frombuffer(ids, self.dtype) == np.frombuffer(self._newline, self.dtype)) * self.dtype.itemsize
-        starts = [0, *(ends[:-1] + self.dtype.itemsize).tolist()]
-        return [ids[start:end] for start, end in zip(starts, ends.tolist())]
-
-    def _forget(self) -> None:
-        """Keep the pieces met more than once, or none if those are too many."""
-        few = sum(map(len, self._again)) <= self._MAX_PIECES // 2
-        self._plain, self._spaced = ({p: known[p] for p in again} if few else {} for known, again in zip((self._plain, self._spaced), self._again))
-        self._again = set(), set()
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        new = pieces.difference(known)
-        self._again[known is self._spaced].update(pieces.difference(new))
-        # A last comma or full stop after a letter is a token of its own.
-        ended = {piece for piece in new if len(piece) > 1 and piece[-1] in ".," and piece[-2].isalpha()}
-        whole = list((new - ended) | {piece[:-1] for piece in ended if piece[:-1] not in known})
-        # White space at an end of a piece may join the line break; such pieces are rare.
-        single = [piece for piece in whole if not piece or piece[0].isspace() or piece[-1].isspace()]
-        lines = list(set(whole).difference(single))
-        known.update(zip(single, self._bytes([before + piece for piece in single]), strict=True))
-        known.update(zip(lines, self._lines([before + piece for piece in lines]), strict=True))
-        if ended:
-            marks = dict(zip(".,", self._bytes([".", ","]), strict=True))
-            known.update((piece, known[piece[:-1]] + marks[piece[-1]]) for piece in ended)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of ``dtype``."""
-        if len(self._plain) + len(self._spaced) > self._MAX_PIECES:
-            self._forget()
-        cut: list[tuple[bytes, list[list[str]]] | None] = []
-        first, later = set(), set()
-        for text in texts:
-            if self._special.search(text):
-                cut.append(None)
-            elif self._uneven.search(text):
-                pieces = self._piece.findall(text)
-                cut.append((b"", [[piece] for piece in pieces]))
-                first.update(pieces)
-            else:
-                lines = [line.split(" ") for line in text.split("\n")]
-                cut.append((self._newline, lines))
-                for line in lines:
-                    first.add(line[0])
-                    later.update(line[1:])
-        self._learn(self._plain, first, "")
-        self._learn(self._spaced, later, " ")
-        plain, spaced = self._plain, self._spaced.__getitem__
-        results = []
-        for text, parts in zip(texts, cut, strict=True):
-            if parts is None:
-                results.append(self._bytes([text])[0])
-            else:
-                between, lines = parts
-                results.append(between.join([plain[line[0]] + b"".join(map(spaced, line[1:])) for line in lines]))
-        return results
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # The tokenizer doesn't split a word of letters, so its merges can be applied directly.
+        self._word = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+" if self._tokenizer.normalizer is None else "(?!)")
+        self._characters = dict(enumerate(byte_characters()))
+
+    def _pieces(self, texts: list[str]) -> tuple[pa.StringArray, np.ndarray]:
+        """All pieces of ``texts`` in a row, and how many each text has."""
+        encoded = [text.encode() for text in texts]
+        data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+        space = (data == 32) | ((data >= 9) & (data <= 13))
+        letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (space[1:] & ~space[:-1]) | (letter[:-1] & ~letter[1:] & (data[1:] < 128))
+        wide = np.flatnonzero(cut[1:-1] & (data[:-1] >= 128)) + 1
+        last_two = data[wide - 2] * np.int64(256) + data[wide - 1]
+        cut[wide[np.isin(last_two, self._WIDE_SPACES) | np.isin(data[wide - 3] * np.int64(65536) + last_two, self._WIDE_SPACES)]] = False
+        for place, text in enumerate(texts):
+            if any(token in text for token in self._special):
+                cut[ends[place] : ends[place + 1]] = False
+        cut[ends] = True
+        starts = np.flatnonzero(cut)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
+        return pieces, np.diff(np.searchsorted(starts, ends))
+
+    def _ids(self, pieces: pa.StringArray) -> pa.LargeListArray:
+        """The tokenizer's ids of each piece."""
+        found, lengths = [np.empty(0, self.dtype)], [0]
+        merge, is_word, characters = self._tokenizer.model.tokenize, self._word.fullmatch, self._characters
+        for start in range(0, len(pieces), self._PIECES):
+            some = pieces[start : start + self._PIECES].to_pylist()
+            split = [piece for piece in some if not is_word(piece)]
+            groups = (split[place : place + 100] for place in range(0, len(split), 100))  # the tokenizer's own results are large
+            others = (one for group in groups for one in self._tokenizer.encode_batch_fast(group, add_special_tokens=False))
+            ids = [
+                [token.id for token in merge(piece.encode().decode("latin-1").translate(characters))] if is_word(piece) else next(others).ids
+                for piece in some
+            ]
+            lengths += map(len, ids)
+            found.append(np.fromiter(itertools.chain.from_iterable(ids), self.dtype))
+        return pa.LargeListArray.from_arrays(np.cumsum(lengths), np.concatenate(found))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text.  All texts are cut before the first is returned."""
+        cut = [self._pieces(some) for some in portions(texts, self._CUT_CHARACTERS)]
+        counts = [count for _, count in cut]
+        nothing = pa.array([""])  # so that there always is a piece
+        pieces = pa.chunked_array([*(piece for piece, _ in cut), nothing]).dictionary_encode().combine_chunks()
+        del cut
+        ids, start = self._ids(pieces.dictionary), 0
+        for count in counts:
+            found = ids.take(pieces.indices[start : start + count.sum()])
+            ends = found.offsets.to_numpy()[np.cumsum(count)]
+            yield from np.split(found.flatten().to_numpy(), ends[:-1])
+            start += count.sum()
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """``batches`` together, in tables of at least ``TASK_BYTES`` except the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(one.nbytes for one in held) >= TASK_BYTES:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -233,15 +229,14 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer_file)
         part, shard = TaskContext.get().partitionId(), 0
-        ending = np.array([end_id], encoder.dtype).tobytes()
+        ending = np.array([end_id], encoder.dtype)
         doc_ids: list = []
-        parts: list[bytes] = []
+        parts: list[np.ndarray] = []
         held = 0
 
         def closed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(parts), encoder.dtype)
-            matrix = WaveletMatrix.of(ids)
-            lengths = [len(one) // encoder.dtype.itemsize for one in parts]
+            matrix = WaveletMatrix.of(np.concatenate(parts))
+            lengths = [len(ids) + 1 for ids in parts[::2]]
             row = [[part], [shard], pa.array([doc_ids], pa.list_(id_type) if id_type else None), [lengths], [matrix.size], [matrix.planes], [matrix.ones]]
             return pa.RecordBatch.from_arrays(
                 [pa.array(row[0], pa.int32()), pa.array(row[1], pa.int32()), row[2], pa.array(row[3], pa.list_(pa.int64())),
@@ -249,16 +244,15 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 names=["part", "shard", "doc_ids", "lengths", "n_ids", "planes", "ones"],
             )
 
-        for batch in batches:
-            for start in range(0, len(batch), 250):
-                some = batch.slice(start, 250)
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist()), strict=True):
-                    doc_ids.append(doc_id)
-                    parts.append(ids + ending)
-                    held += len(parts[-1]) // encoder.dtype.itemsize
-                    if held >= SHARD_IDS:
-                        yield closed()
-                        doc_ids, parts, held, shard = [], [], 0, shard + 1
+        for block in _blocks(batches):
+            texts = (text.as_py() for text in block.column("text"))
+            for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(texts), strict=True):
+                doc_ids.append(doc_id)
+                parts += [ids, ending]
+                held += len(ids) + 1
+                if held >= SHARD_IDS:
+                    yield closed()
+                    doc_ids, parts, held, shard = [], [], 0, shard + 1
         if parts:
             yield closed()
 

@@ -145,6 +145,39 @@ def test_shards_hold_what_the_tokenizer_gives(spark, scratch):
     assert token_files.occurrences(shards, 0).count() == len(expected) + 1  # one text has an exclamation mark, id 0
 
 
+def test_pieces_of_odd_texts_get_the_ids_of_whole_texts():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test: letters, marks, numbers and all kinds of white space in random order.
+    parts = ["a", "B", "\u00e9", "\u00df", " ", "  ", "\n", "\t", "\r", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'ll", "'", ".", ",", "12", "\u00b2", "\u2026", "\u4e2d", "\x00", "\x1c", "<|endoftext|>", "<|end"]
+    draw = random.Random(9)
+    texts = ["", *("".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(5000)), ""]
+    expected = tokenizers.Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in token_files.TextEncoder(path).encode(texts)] == [one.ids for one in expected]
+
+
+def test_words_are_not_encoded_again_for_each_mark_after_them():
+    pytest.importorskip("tokenizers")
+
+    class Watched:
+        """A tokenizer that keeps the texts it has to split."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = token_files.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder._tokenizer = watched = Watched(encoder._tokenizer)
+    assert len(list(encoder.encode([f"{word}{mark} {word}" for word in prose(6, 300) for mark in "!?;:"]))) == 1200
+    assert sum(map(len, watched.texts)) < 100
+
+
 def test_wavelet_matrix_answers_like_the_array():
     ids = np.random.default_rng(1).integers(0, 300, 3000).astype("<u2")
     matrix = token_files.WaveletMatrix.of(ids)
